@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions import keys
 from hirelake.operators import graph
 from hirelake.plans.raw_reports import company_profiles
 from hirelake.schema import SENTINEL
@@ -21,7 +22,7 @@ def competitor_edges(raw: DataFrame) -> DataFrame:
     profiles = company_profiles(raw, extra=["competitors"]).select("company", "competitors")
     listed = profiles.where(F.col("competitors").isNotNull() & (F.col("competitors") != SENTINEL))
     names = listed.select("company", F.explode(F.split("competitors", ",")).alias("competitor"))
-    names = names.select("company", F.trim("competitor").alias("competitor"))
+    names = names.select("company", keys.strip("competitor").alias("competitor"))
     return (
         names.where((F.col("competitor") != "") & (F.col("competitor") != F.col("company")))
         .distinct()
