@@ -300,30 +300,51 @@ def skill_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
 def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Postings mentioning two skills together, with the Jaccard overlap.
 
-    Mentions are materialised as one boolean per skill; a single global
-    aggregation then counts every pair with conditional counts, so no
-    posting ever emits its pairs.
+    Postings are first counted per distinct set of mentioned skills (combined
+    map-side, so the shuffle holds one row per set per task). Pairs of skills
+    are then formed inside each set; a set holds at most the vocabulary's
+    skills, so this step grows with the number of distinct sets, never with
+    the number of postings.
     """
     vocab = _vocabulary(spark, root)
     names = vocab.skills
-    df = distinct_staged(spark, root).select(
-        *[vocab.mention(s, "job_description").alias(f"m{i}") for i, s in enumerate(names)]
+    mentioned = F.filter(
+        F.array(*[F.when(vocab.mention(s, "job_description"), F.lit(i)) for i, s in enumerate(names)]),
+        lambda x: x.isNotNull(),
     )
-    aggs = [F.count_if(f"m{i}").alias(f"n{i}") for i in range(len(names))]
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1, len(names))]
-    aggs += [F.count_if(F.col(f"m{i}") & F.col(f"m{j}")).alias(f"b{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(names[i]).alias("skill_a"),
-            F.lit(names[j]).alias("skill_b"),
-            F.col(f"n{i}").alias("n_a"),
-            F.col(f"n{j}").alias("n_b"),
-            F.col(f"b{i}_{j}").alias("n_both"),
-        )
-        for i, j in pairs
-    ]
-    long = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    long = long.where(F.col("n_both") > 0)
+    sets = (
+        distinct_staged(spark, root)
+        .select(mentioned.alias("skills"))
+        .groupBy("skills")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    singles = (
+        sets.select(F.explode("skills").alias("i"), "n").groupBy("i").agg(F.sum("n").alias("n_i"))
+    )
+    pairs = sets.select(
+        F.inline(
+            F.flatten(
+                F.transform(
+                    "skills",
+                    lambda a: F.transform(
+                        F.filter("skills", lambda b: b > a),
+                        lambda b: F.struct(a.alias("a"), b.alias("b")),
+                    ),
+                )
+            )
+        ),
+        "n",
+    ).groupBy("a", "b").agg(F.sum("n").alias("n_both"))
+    skill_names = spark.createDataFrame(list(enumerate(names)), "i int, skill string")
+    na = F.broadcast(singles.join(F.broadcast(skill_names), "i").select(F.col("i").alias("a"), F.col("skill").alias("skill_a"), F.col("n_i").alias("n_a")))
+    nb = F.broadcast(singles.join(F.broadcast(skill_names), "i").select(F.col("i").alias("b"), F.col("skill").alias("skill_b"), F.col("n_i").alias("n_b")))
+    long = pairs.join(na, "a").join(nb, "b")
     union = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    return long.withColumn("jaccard", F.col("n_both").cast("double") / union.cast("double"))
+    return long.select(
+        "skill_a",
+        "skill_b",
+        "n_a",
+        "n_b",
+        "n_both",
+        (F.col("n_both").cast("double") / union.cast("double")).alias("jaccard"),
+    )
