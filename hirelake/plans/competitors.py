@@ -16,6 +16,37 @@ from hirelake.plans.raw_reports import company_profiles
 from hirelake.schema import SENTINEL
 from hirelake.sources.tables import load_table
 
+# Reference SQL (DuckDB dialect) for competitor_pairs: latest profile per
+# company, its competitor list split on commas and stripped of white space.
+COMPETITOR_PAIRS_SQL = r"""
+WITH c AS (
+    SELECT *, regexp_replace(split_part(company_name, chr(10), 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS company
+    FROM raw_postings
+),
+latest AS (
+    SELECT company, competitors FROM (
+        SELECT company, competitors,
+               row_number() OVER (
+                   PARTITION BY company
+                   ORDER BY scraped_at DESC NULLS LAST, source_file, listing_id, rating NULLS FIRST, headquarters NULLS FIRST, "size" NULLS FIRST, founded NULLS FIRST,
+                   type_of_ownership NULLS FIRST, industry NULLS FIRST, sector NULLS FIRST, revenue NULLS FIRST,
+                   competitors NULLS FIRST
+               ) AS rn
+        FROM c WHERE company IS NOT NULL AND company <> ''
+    ) WHERE rn = 1
+),
+pieces AS (
+    SELECT company, unnest(string_split(competitors, ',')) AS piece
+    FROM latest WHERE competitors IS NOT NULL AND competitors <> '-1'
+),
+edges AS (
+    SELECT DISTINCT company, regexp_replace(piece, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS competitor FROM pieces
+),
+kept AS (SELECT * FROM edges WHERE competitor <> '' AND competitor <> company)
+SELECT k.company, k.competitor, (b.company IS NOT NULL) AS is_mutual
+FROM kept k LEFT JOIN kept b ON b.company = k.competitor AND b.competitor = k.company
+"""
+
 
 def competitor_edges(raw: DataFrame) -> DataFrame:
     """Distinct (company, competitor) pairs from each company's latest profile."""

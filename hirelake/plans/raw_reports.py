@@ -16,6 +16,48 @@ from hirelake.operators import enrich, history
 from hirelake.schema import POSTING_FIELDS
 from hirelake.sources.tables import load_table
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for some
+# of the reports below; the tests compare the Spark jobs with them.
+COMPANY_PROFILE_LATEST_SQL = r"""
+WITH c AS (
+    SELECT *, regexp_replace(split_part(company_name, chr(10), 1), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS company
+    FROM raw_postings
+),
+f AS (SELECT * FROM c WHERE company IS NOT NULL AND company <> ''),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY company
+        ORDER BY scraped_at DESC NULLS LAST, source_file, listing_id, rating NULLS FIRST, headquarters NULLS FIRST, "size" NULLS FIRST, founded NULLS FIRST,
+                 type_of_ownership NULLS FIRST, industry NULLS FIRST, sector NULLS FIRST, revenue NULLS FIRST
+    ) AS rn
+    FROM f
+),
+agg AS (SELECT company, count(DISTINCT listing_id) AS n_listings, max(scraped_at) AS last_scraped_at FROM f GROUP BY company)
+SELECT r.company, r.rating, r.headquarters, r."size", r.founded, r.type_of_ownership, r.industry, r.sector, r.revenue,
+       a.n_listings, a.last_scraped_at
+FROM ranked r JOIN agg a USING (company)
+WHERE r.rn = 1
+"""
+
+LATE_ROWS_REPORT_SQL = r"""
+SELECT r.listing_id, r.source_file, r.scraped_at, l.landed_at,
+       epoch_us(l.landed_at - r.scraped_at) / 3600e6 AS delay_hours
+FROM raw_postings r JOIN landing_files l ON r.source_file = l.file_path
+WHERE r.scraped_at IS NOT NULL AND l.landed_at - r.scraped_at > INTERVAL 24 HOUR
+"""
+
+DAILY_LOAD_COUNTS_SQL = r"""
+WITH totals AS (
+    SELECT source_date, count(*) AS n_rows, count(DISTINCT listing_id) AS n_listings
+    FROM staged_postings GROUP BY source_date
+),
+distinct_rows AS (
+    SELECT source_date, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM staged_postings) GROUP BY source_date
+)
+SELECT source_date, n_rows, n_distinct, n_rows - n_distinct AS n_repeated, n_listings
+FROM totals JOIN distinct_rows USING (source_date)
+"""
+
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "raw_postings")
@@ -152,16 +194,20 @@ PROFILE_FIELDS = [
 def company_profiles(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per company from its latest scrape (null scrape times last).
 
-    Ties go to the smaller source file, then the smaller listing id. The pick
-    is a ``min_by`` over an ordering struct, reduced map-side.
+    Ties go to the smaller source file, then the smaller listing id, then the
+    smaller field values. The pick is a ``min_by`` over an ordering struct,
+    reduced map-side.
     """
     fields = PROFILE_FIELDS + (extra or [])
     df = _with_company(raw)
+    # Rows tied on all three keys can still differ; the smallest field values
+    # (nulls first) then win, so the pick never depends on task order.
     order = F.struct(
         F.col("scraped_at").isNull().alias("no_ts"),
         (-keys.micros("scraped_at")).alias("neg_ts"),
         F.col("source_file").alias("file"),
         F.col("listing_id").alias("id"),
+        F.struct(*[F.col(c) for c in fields]).alias("values"),
     )
     agg = df.groupBy("company").agg(
         F.min_by(F.struct(*[F.col(c) for c in fields]), order).alias("__p"),

@@ -16,6 +16,17 @@ from hirelake.plans.enriched_reports import STAGED_DESCRIPTION, distinct_staged,
 from hirelake.sources.tables import load_table
 from hirelake.sources.workspace import shared_root
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for
+# word_frequencies; the tests compare the Spark job with it.
+WORD_FREQUENCIES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM staged_postings),
+r AS (SELECT row_number() OVER () AS rid, job_description FROM d),
+t AS (SELECT rid, unnest(regexp_extract_all(lower(job_description), '\p{L}+')) AS token FROM r)
+SELECT token, count(*) AS n_occurrences, count(DISTINCT rid) AS n_postings
+FROM t
+GROUP BY token
+"""
+
 
 def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Every description word with its total occurrences and the postings using it."""
