@@ -28,7 +28,7 @@ from hirelake.schema import (
     STAGED_SCHEMA,
 )
 from hirelake.sources import catalog, csv
-from hirelake.sources.tables import load_table
+from hirelake.sources.tables import load_table, spread
 from hirelake.sources.workspace import new_work_dir, unique_name
 
 # Staging mapping: (column as read, staged name, staged type).
@@ -80,7 +80,7 @@ def stage(
 
 def enrich_job(spark: SparkSession, staged_path: str, output_dir: str, table: str, mode: str = "append") -> DataFrame:
     """Transform job: staged Parquet (read recursively) -> enriched Snappy Parquet table."""
-    enriched = enrich.enrich(read_staged(spark, staged_path, recursive=True))
+    enriched = enrich.enrich(spread(read_staged(spark, staged_path, recursive=True)))
     catalog.append_parquet(enriched, output_dir, mode=mode)
     catalog.publish_table(spark, table, output_dir, enriched.schema)
     return spark.table(table)
