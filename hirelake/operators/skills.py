@@ -35,10 +35,14 @@ class SkillVocabulary:
     def skills(self) -> list[str]:
         return list(self.terms)
 
-    def mention(self, skill: str, description: Column | str) -> Column:
-        """True when the description mentions ``skill``; false for null text."""
+    def mention(self, skill: str, description: Column | str, lowered: Column | None = None) -> Column:
+        """True when the description mentions ``skill``; false for null text.
+
+        ``lowered`` may carry the description already lower-cased, so that a
+        caller testing many skills lower-cases each text only once.
+        """
         desc = F.col(description) if isinstance(description, str) else description
-        lowered = F.lower(desc)
+        lowered = F.lower(desc) if lowered is None else lowered
         hits = []
         groups: dict[tuple[str, bool], list[str]] = {}
         for phrase, kind, case_sensitive in self.terms[skill]:
@@ -55,12 +59,30 @@ class SkillVocabulary:
             out = out | h
         return F.coalesce(out, F.lit(False))
 
-    def mention_columns(self, description: Column | str, prefix: str = "__m_") -> dict[str, Column]:
-        return {f"{prefix}{i}": self.mention(s, description) for i, s in enumerate(self.skills)}
+    def with_mention_flags(self, df: DataFrame, description: str, prefix: str = "__m_") -> DataFrame:
+        """Add one boolean column ``<prefix><i>`` per skill ``i``.
+
+        The description is lower-cased once per row in its own projection
+        (Spark keeps a non-trivial expression used many times in a separate
+        projection rather than inlining it), and every skill test reads it.
+        """
+        lowered = f"{prefix}lowered"
+        staged = df.withColumn(lowered, F.lower(F.col(description)))
+        flags = [
+            self.mention(s, description, F.col(lowered)).alias(f"{prefix}{i}")
+            for i, s in enumerate(self.skills)
+        ]
+        return staged.select(*df.columns, *flags)
+
+    def flag(self, i: int, prefix: str = "__m_") -> Column:
+        """The flag column of skill ``i`` added by :meth:`with_mention_flags`."""
+        return F.col(f"{prefix}{i}")
 
     def mentioned_skills(self, description: Column | str) -> Column:
         """Array of the skills the description mentions, in vocabulary order."""
-        flags = [F.when(self.mention(s, description), F.lit(s)) for s in self.skills]
+        desc = F.col(description) if isinstance(description, str) else description
+        lowered = F.lower(desc)
+        flags = [F.when(self.mention(s, desc, lowered), F.lit(s)) for s in self.skills]
         return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 

@@ -238,11 +238,11 @@ def _vocabulary(spark: SparkSession, root: str) -> skills.SkillVocabulary:
 def experience_by_skill(spark: SparkSession, root: str) -> DataFrame:
     """Minimum years asked for by postings mentioning each skill."""
     vocab = _vocabulary(spark, root)
-    df = enriched_postings(spark, root)
+    df = vocab.with_mention_flags(enriched_postings(spark, root), STAGED_DESCRIPTION)
     aggs = []
     years = F.col("min_years_experience")
-    for i, s in enumerate(vocab.skills):
-        m = vocab.mention(s, STAGED_DESCRIPTION)
+    for i in range(len(vocab.skills)):
+        m = vocab.flag(i)
         aggs += [
             F.count_if(m).alias(f"n_postings__{i}"),
             F.count_if(m & years.isNotNull()).alias(f"n_with_years__{i}"),
@@ -258,11 +258,13 @@ def experience_by_skill(spark: SparkSession, root: str) -> DataFrame:
 def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
     """Average salary of postings with and without each skill."""
     vocab = _vocabulary(spark, root)
-    df = enriched_postings(spark, root).where(F.col("avg_salary").isNotNull())
+    df = vocab.with_mention_flags(
+        enriched_postings(spark, root).where(F.col("avg_salary").isNotNull()), STAGED_DESCRIPTION
+    )
     salary = F.col("avg_salary")
     aggs = [F.count(F.lit(1)).alias("__n"), F.sum(salary).alias("__sum")]
-    for i, s in enumerate(vocab.skills):
-        m = vocab.mention(s, STAGED_DESCRIPTION)
+    for i in range(len(vocab.skills)):
+        m = vocab.flag(i)
         aggs += [F.count_if(m).alias(f"n_with__{i}"), F.sum(F.when(m, salary)).alias(f"sum_with__{i}")]
     wide = df.agg(*aggs)
     long = skills.unpivot_skills(wide, vocab, ["__n", "__sum"], ["n_with", "sum_with"], "__")
@@ -284,12 +286,12 @@ def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
 def skill_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Postings per month mentioning each skill, with zero months included."""
     vocab = _vocabulary(spark, root)
-    df = distinct_staged(spark, root).withColumn("month", keys.month_of("scraped_at"))
+    df = vocab.with_mention_flags(
+        distinct_staged(spark, root).select(keys.month_of("scraped_at").alias("month"), "job_description"),
+        "job_description",
+    )
     aggs = [F.count(F.lit(1)).alias("n_postings")]
-    aggs += [
-        F.count_if(vocab.mention(s, "job_description")).alias(f"n_mentions__{i}")
-        for i, s in enumerate(vocab.skills)
-    ]
+    aggs += [F.count_if(vocab.flag(i)).alias(f"n_mentions__{i}") for i in range(len(vocab.skills))]
     wide = df.groupBy("month").agg(*aggs)
     long = skills.unpivot_skills(wide, vocab, ["month", "n_postings"], ["n_mentions"], "__")
     return long.select(
@@ -301,33 +303,32 @@ def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Postings mentioning two skills together, with the Jaccard overlap.
 
     Postings are first counted per distinct set of mentioned skills (combined
-    map-side, so the shuffle holds one row per set per task). Pairs of skills
-    are then formed inside each set; a set holds at most the vocabulary's
-    skills, so this step grows with the number of distinct sets, never with
-    the number of postings.
+    map-side, so the shuffle holds one row per set per task). Each set then
+    emits its pairs ``a <= b``; the pair ``(a, a)`` counts the postings
+    mentioning ``a``. One aggregate thus yields both the pair counts and the
+    single-skill counts, and the scan and text tests run once. The result
+    holds at most one row per pair of vocabulary skills, so attaching the
+    single-skill counts with a window over it stays small at any data size.
     """
     vocab = _vocabulary(spark, root)
     names = vocab.skills
     mentioned = F.filter(
-        F.array(*[F.when(vocab.mention(s, "job_description"), F.lit(i)) for i, s in enumerate(names)]),
+        F.array(*[F.when(vocab.flag(i), F.lit(i)) for i in range(len(names))]),
         lambda x: x.isNotNull(),
     )
     sets = (
-        distinct_staged(spark, root)
+        vocab.with_mention_flags(distinct_staged(spark, root).select("job_description"), "job_description")
         .select(mentioned.alias("skills"))
         .groupBy("skills")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    singles = (
-        sets.select(F.explode("skills").alias("i"), "n").groupBy("i").agg(F.sum("n").alias("n_i"))
-    )
-    pairs = sets.select(
+    counts = sets.select(
         F.inline(
             F.flatten(
                 F.transform(
                     "skills",
                     lambda a: F.transform(
-                        F.filter("skills", lambda b: b > a),
+                        F.filter("skills", lambda b: b >= a),
                         lambda b: F.struct(a.alias("a"), b.alias("b")),
                     ),
                 )
@@ -335,14 +336,19 @@ def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
         ),
         "n",
     ).groupBy("a", "b").agg(F.sum("n").alias("n_both"))
-    skill_names = spark.createDataFrame(list(enumerate(names)), "i int, skill string")
-    na = F.broadcast(singles.join(F.broadcast(skill_names), "i").select(F.col("i").alias("a"), F.col("skill").alias("skill_a"), F.col("n_i").alias("n_a")))
-    nb = F.broadcast(singles.join(F.broadcast(skill_names), "i").select(F.col("i").alias("b"), F.col("skill").alias("skill_b"), F.col("n_i").alias("n_b")))
-    long = pairs.join(na, "a").join(nb, "b")
+    single = F.max(F.when(F.col("a") == F.col("b"), F.col("n_both")))
+    with_singles = counts.select(
+        "a",
+        "b",
+        "n_both",
+        single.over(Window.partitionBy("a")).alias("n_a"),
+        single.over(Window.partitionBy("b")).alias("n_b"),
+    ).where(F.col("a") < F.col("b"))
+    skill_names = F.array(*[F.lit(n) for n in names])
     union = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    return long.select(
-        "skill_a",
-        "skill_b",
+    return with_singles.select(
+        F.element_at(skill_names, F.col("a") + 1).alias("skill_a"),
+        F.element_at(skill_names, F.col("b") + 1).alias("skill_b"),
         "n_a",
         "n_b",
         "n_both",
