@@ -162,8 +162,15 @@ def word_pattern(phrases: Iterable[str]) -> str:
 
 
 def contains_word(c: Column | str, phrases: Iterable[str]) -> Column:
-    """True when any phrase occurs as a whole word or phrase; null for null text."""
-    return _as_col(c).rlike(word_pattern(phrases))
+    """True when any phrase occurs as a whole word or phrase; null for null text.
+
+    A whole-word match is also a substring match, so the plain substring test
+    runs first and the regular expression (whose leading look-behind rules
+    out a fast literal search) only runs on texts that contain a phrase.
+    """
+    phrases = list(phrases)
+    text = _as_col(c)
+    return contains_any(text, phrases) & text.rlike(word_pattern(phrases))
 
 
 def tokens(c: Column | str) -> Column:
