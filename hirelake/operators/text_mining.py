@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import text
+from hirelake.sources.workspace import shared_root
 
 
 def token_counts(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +65,10 @@ def tfidf_by_group(df: DataFrame, group: str, column: str, k: int = 10) -> DataF
     containing the token), N = number of groups present. Ties go to the
     smaller token.
     """
-    counts = token_counts(df, column, [group]).select(group, "token", "n_occurrences")
+    # The counts feed three aggregates; written once to the session's shared
+    # checkpoint folder, the text is tokenised in one pass, not three.
+    shared_root(df.sparkSession)
+    counts = token_counts(df, column, [group]).select(group, "token", "n_occurrences").checkpoint(eager=True)
     per_group = counts.groupBy(group).agg(F.sum("n_occurrences").alias("__total"))
     # One row per group value: the group count is a window over that small table.
     per_group = per_group.withColumn("__n_groups", F.count(F.lit(1)).over(Window.partitionBy()))

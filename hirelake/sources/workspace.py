@@ -18,6 +18,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            spark.sparkContext.setCheckpointDir(current)
     if not current:
         current = tempfile.mkdtemp(prefix="hirelake-")
         spark.sparkContext.setCheckpointDir(current)
