@@ -53,6 +53,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     """
     spark = edges.sparkSession
     shared_root(spark)
+    # Edges are derived from large tables; written once, they are read twice.
+    edges = edges.select(F.col(src).alias(src), F.col(dst).alias(dst)).checkpoint(eager=True)
     vertices = (
         edges.select(F.col(src).alias("vertex"))
         .unionByName(edges.select(F.col(dst).alias("vertex")))
@@ -93,8 +95,11 @@ def pagerank(
     """
     spark = edges.sparkSession
     shared_root(spark)
-    links = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
+    # Links are derived from large tables and read four times; write them once.
+    links = (
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .checkpoint(eager=True)
     )
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     in_deg = links.groupBy("dst").agg(F.count(F.lit(1)).alias("in_degree"))
