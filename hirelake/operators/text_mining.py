@@ -70,18 +70,19 @@ def tfidf_by_group(df: DataFrame, group: str, column: str, k: int = 10) -> DataF
     shared_root(df.sparkSession)
     counts = token_counts(df, column, [group]).select(group, "token", "n_occurrences").checkpoint(eager=True)
     per_group = counts.groupBy(group).agg(F.sum("n_occurrences").alias("__total"))
-    # One row per group value: the group count is a window over that small table.
-    per_group = per_group.withColumn("__n_groups", F.count(F.lit(1)).over(Window.partitionBy()))
+    # The number of groups is one scalar; the per-group totals are joined as
+    # any table, broadcast by Spark only when its size estimate is small.
+    n_groups = per_group.count()
     spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("__df"))
     scored = (
         counts.join(spread, "token")
-        .join(F.broadcast(per_group), group)
+        .join(per_group, group)
         .select(
             group,
             "token",
             (
                 (F.col("n_occurrences") / F.col("__total"))
-                * F.log(F.col("__n_groups") / F.col("__df"))
+                * F.log(F.lit(float(n_groups)) / F.col("__df"))
             ).alias("score"),
         )
         .where(F.col("score") > 0)
