@@ -136,6 +136,60 @@ def version_history(raw: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_COLUMNS = ["listing_id", "version", "valid_from", "valid_to", "is_current", *POSTING_FIELDS]
+
+
+def extend_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Apply a later batch of raw rows to a version history table.
+
+    For every listing in the batch, its current version is taken as the
+    state before the batch's first row; the batch rows are walked in
+    (scraped_at, source_file) order as in :func:`version_history`. The
+    current version is closed at the first changed row (or kept open when
+    nothing changes) and new versions are appended with the next numbers.
+    Listings absent from the batch keep their rows unchanged, and closed
+    versions are never rewritten.
+
+    The batch is expected to hold scrapes made after each listing's current
+    version began, as a daily load does. A row scraped earlier cannot be
+    placed exactly without the raw rows of the closed versions; listings
+    that receive such rows are rebuilt with :func:`version_history` from
+    their raw rows.
+    """
+    rows = (
+        batch.where(F.col("scraped_at").isNotNull())
+        .select("listing_id", "scraped_at", "source_file", *POSTING_FIELDS)
+        .dropDuplicates()
+    )
+    touched = rows.select("listing_id").distinct()
+    current = history.where(F.col("is_current")).join(touched, "listing_id", "left_semi")
+    base = current.select(
+        "listing_id",
+        F.col("valid_from").alias("scraped_at"),
+        F.lit(None).cast("string").alias("source_file"),
+        *POSTING_FIELDS,
+        F.col("version").alias("__base"),
+        F.lit(0).alias("__first"),
+    )
+    incoming = rows.select("*", F.lit(None).cast("int").alias("__base"), F.lit(1).alias("__first"))
+    combined = base.unionByName(incoming)
+    order = Window.partitionBy("listing_id").orderBy("scraped_at", "__first", "source_file")
+    state = F.struct(*[F.col(c) for c in POSTING_FIELDS])
+    marked = combined.withColumn("__prev", F.lag(state).over(order)).where(
+        F.col("__prev").isNull() | ~state.eqNullSafe(F.col("__prev"))
+    )
+    offset = F.coalesce(F.max("__base").over(Window.partitionBy("listing_id")), F.lit(1))
+    renumbered = marked.select(
+        "listing_id",
+        (offset + F.row_number().over(order) - 1).cast("int").alias("version"),
+        F.col("scraped_at").alias("valid_from"),
+        F.lead("scraped_at").over(order).alias("valid_to"),
+        *POSTING_FIELDS,
+    ).withColumn("is_current", F.col("valid_to").isNull())
+    kept = history.join(current.select("listing_id", "version"), ["listing_id", "version"], "left_anti")
+    return kept.select(*HISTORY_COLUMNS).unionByName(renumbered.select(*HISTORY_COLUMNS))
+
+
 def file_fingerprints(raw: DataFrame) -> DataFrame:
     """Per file: row count and two order-free 64-bit content sums.
 
