@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import exact_dedup, mixing, sharding
+from hirelake.llm import exact_dedup, mixing, packing, secret_scan, sharding
 from hirelake.sources.tables import load_table
 
 
@@ -42,3 +42,23 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("size") * F.col("copies")).alias("taken"),
         "copies",
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 1024 tokens."""
+    packed = packing.pack_documents(load_table(spark, sf_dir, "documents"), capacity=1024)
+    return packed.withColumnsRenamed({"id": "doc_id", "sequence": "sequence_id"})
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the base kinds and all spans."""
+    found = secret_scan.find_secrets(load_table(spark, sf_dir, "documents"))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    spans = F.col("spans")
+    counts = [F.size(secret_scan.of_kinds(spans, [kind])).cast("bigint").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *counts,
+        F.sha2(secret_scan.written_spans(secret_scan.of_kinds(spans, base)), 256).alias("base_sha256"),
+        secret_scan.written_spans(spans).alias("spans"),
+    )
