@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import exact_dedup, mixing, packing, secret_scan, sharding
+from hirelake.llm import exact_dedup, license_scan, mixing, packing, secret_scan, sharding, toxicity
 from hirelake.sources.tables import load_table
 
 
@@ -62,3 +62,24 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.written_spans(secret_scan.of_kinds(spans, base)), 256).alias("base_sha256"),
         secret_scan.written_spans(spans).alias("spans"),
     )
+
+
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is never learned from."""
+    docs = load_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(docs, toxicity.training_labels(load_table(spark, sf_dir, "labels")))
+    return toxicity.score_texts(docs, model).select(
+        F.col("id").alias("doc_id"),
+        toxicity.held_out(F.col("id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Known licences that every document is or names in a line."""
+    return license_scan.find_licenses(load_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
