@@ -42,7 +42,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked, "y", "m")
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 10_000) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a hash over all of them, whatever their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("bigint"))).first())
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Exact connected components of an undirected graph.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -62,14 +67,13 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         .distinct()
     )
     current = _canonical(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        unchanged = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if unchanged:
+    before = _fingerprint(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _fingerprint(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     centre = current.select(F.col("v").alias("vertex"), F.col("u").alias("centre"))
     labelled = vertices.join(centre, "vertex", "left").select(
         "vertex", F.coalesce("centre", "vertex").alias("component")
@@ -84,7 +88,6 @@ def pagerank(
     dst: str,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_iterations: int = 10_000,
 ) -> DataFrame:
     """Stationary PageRank of a directed graph by power iteration.
 
@@ -119,7 +122,7 @@ def pagerank(
     )
     ranks = vertices.select("vertex", "out_degree", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = ranks.where(F.col("out_degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         contrib = (
             weighted.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src")
             .groupBy("dst")
@@ -144,8 +147,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] < tolerance:
             break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_iterations} iterations")
     return ranks.join(in_deg.withColumnRenamed("dst", "vertex"), "vertex", "left").select(
         "vertex", "rank", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")
     )
