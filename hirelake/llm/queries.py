@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import exact_dedup, license_scan, mixing, packing, secret_scan, sharding, toxicity
+from hirelake.llm import embedding_dedup, exact_dedup, license_scan, mixing, packing, secret_scan, sharding, toxicity
 from hirelake.sources.tables import load_table
 
 
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Known licences that every document is or names in a line."""
     return license_scan.find_licenses(load_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links to others of its label and the group they form."""
+    return embedding_dedup.similar_vectors(load_table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
