@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import embedding_dedup, exact_dedup, license_scan, mixing, packing, secret_scan, sharding, toxicity
+from hirelake.llm import (
+    embedding_dedup,
+    exact_dedup,
+    license_scan,
+    mixing,
+    ngram_join,
+    packing,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from hirelake.sources.tables import load_table
 
 
@@ -88,3 +98,8 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding's links to others of its label and the group they form."""
     return embedding_dedup.similar_vectors(load_table(spark, sf_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of texts that share three quarters of their five-word runs."""
+    return ngram_join.near_duplicates(load_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
