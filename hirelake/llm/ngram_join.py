@@ -39,6 +39,8 @@ BUCKET_SHINGLES = 2_000_000
 SPREAD = 16
 #: Every STRIDE-th segment is also indexed with one shingle left out.
 STRIDE = 4
+#: Sets of one signature from which they are compared in blocks, and sets in a block.
+CROWD, BLOCK_SETS = 200, 256
 
 BLOCK = "bucket int, salt int, keys binary, sizes binary, runs binary, shingles binary, counts binary"
 
@@ -301,12 +303,62 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _compare_blocks(percent: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Group step: links between sets of two blocks, one for each set and component it reaches."""
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, first, second = key
+        left, right = rows[rows["block"] == first], rows[rows["block"] == second]
+        lengths = right["shingles"].str.len().to_numpy()
+        begins = np.cumsum(lengths) - lengths
+        known, held = np.unique(np.concatenate(right["shingles"].to_list()), return_inverse=True)
+        keys, sizes, groups = (right[c].to_numpy() for c in ("key", "n", "component"))
+        links = []
+        for a, n, component, shingles in zip(left["key"], left["n"], left["component"], left["shingles"]):
+            common = np.add.reduceat(np.isin(known, shingles)[held].astype(np.int64), begins)
+            similar = np.flatnonzero((100 * common >= percent * (n + sizes - common)) & (groups != component))
+            reached = similar[np.unique(groups[similar], return_index=True)[1]]
+            links += [(a, b) for b in keys[reached]]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _links_in_crowds(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components among sets that meet in crowded signatures.
+
+    ``met`` has ``key``, ``component`` and ``lead`` (one key of the signature).
+    Sets connected by such signatures form a crowd, whose blocks are compared in
+    tasks of their own, so no pair becomes a row unless it is a link.
+    """
+    members = write_once(met.distinct(), "crowd-members")
+    crowds = connected_components(members, "key", "lead").select(F.col("vertex").alias("key"), "component", "component_size")
+    crowds = crowds.withColumnsRenamed({"component": "crowd", "component_size": "members"})
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    partners = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.struct(F.least("block", other).alias("first"), F.greatest("block", other).alias("second")),
+    )
+    dealt = (
+        members.select("key", "component")
+        .distinct()
+        .join(crowds.withColumn("blocks", blocks), "key")
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+        .join(sets.select("key", "n", "shingles"), "key")
+        .select("key", "n", "shingles", "component", "crowd", "block", F.inline(partners))
+    )
+    return write_once(
+        dealt.groupBy("crowd", "first", "second").applyInPandas(_compare_blocks(percent), "a bigint, b bigint"), "crowd-links"
+    )
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between keys of similar sets that connect all groups of similar sets.
 
     Sets that share a signature are first compared with one of them each, which
-    joins a large group of near copies in as many steps as it has members. Only
-    signatures whose sets are still in several groups are then tried in full.
+    joins most groups of near copies in as many steps as they have members. Sets
+    that are still in different groups and share a signature are then compared
+    with each other: in pairs where few meet, in blocks where a crowd does.
     """
     most = sets.agg(F.max("n")).first()[0] or 1
     signed = write_once(
@@ -333,6 +385,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .select("signature")
     )
     still_open = write_once(placed.join(open_signatures, "signature"), "open-signatures")
+    crowded = write_once(
+        still_open.groupBy("signature").agg(F.count(F.lit(1)).alias("met"), F.min("key").alias("lead")).where(F.col("met") > CROWD),
+        "crowded-signatures",
+    )
+    in_blocks = _links_in_crowds(still_open.join(crowded, "signature").select("key", "component", "lead"), sets, percent)
+    still_open = still_open.join(crowded, "signature", "left_anti")
     probing = still_open.where("probes").select("signature", F.col("key").alias("x"), F.col("component").alias("x_group"))
     indexed = still_open.where("not probes").select("signature", F.col("key").alias("y"), F.col("component").alias("y_group"))
     rest = (
@@ -341,7 +399,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-    return first.unionByName(_similar(rest, sets, percent))
+    return first.unionByName(in_blocks).unionByName(_similar(rest, sets, percent))
 
 
 def near_duplicates(

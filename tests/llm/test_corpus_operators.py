@@ -96,7 +96,11 @@ def _shingles(text):
     return {tuple(words)} if 0 < len(words) < 5 else {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
-def test_near_duplicates_equal_brute_force(docs, rows, nothing):
+@pytest.mark.parametrize("crowd", [200, 1])
+def test_near_duplicates_equal_brute_force(docs, rows, nothing, monkeypatch, crowd):
+    """Both ways of comparing sets that meet: in pairs and, for crowds, in blocks."""
+    monkeypatch.setattr(ngram_join, "CROWD", crowd)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 4)
     sets = {key: _shingles(text) for key, text, *_ in rows}
     links = [
         (a, b)
