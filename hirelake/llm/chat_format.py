@@ -40,29 +40,38 @@ def _render(turns: Column, escaped: bool) -> Column:
     return F.array_join(F.transform(turns, one), "")
 
 
-def parse(formatted: Column) -> Column:
-    """Turns of a rendered conversation: role, text, and where the text lies in the output.
+def parse(rows: DataFrame, formatted: str, turns: str) -> DataFrame:
+    """Adds the column ``turns``, read from the rendered conversation in ``formatted``.
 
-    ``start`` (from 0) and ``length`` count code points of the escaped text. A
-    turn ends at its first marker that is not escaped; what follows up to the
-    next turn is not part of it.
+    Each turn has its role and text, and ``start`` (from 0) and ``length`` of the
+    escaped text in the output, in code points. A turn ends at its first marker
+    that is not escaped; what follows up to the next turn is not part of it.
     """
-    blocks = F.split(formatted, rf"(?<!\\){OPEN}", -1)
-    blocks = F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0)))
+    blocks = F.col("__blocks")
 
-    def one(block: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice(blocks, 1, at), F.lit(0), lambda n, b: n + F.length(b) + len(OPEN))
+    # Each step is a column of its own, so that it is computed once per row.
+    def cut(block: Column) -> Column:
         role = F.substring_index(block, AFTER_ROLE, 1)
         body = F.substr(block, F.length(role) + len(AFTER_ROLE) + 1)
         inside = F.element_at(F.split(body, r"\n(?<!\\)</turn>|(?<!\\)</turn>", 2), 1)
+        return F.struct(role.alias("role"), inside.alias("inside"), F.length(block).alias("size"))
+
+    def place(part: Column, at: Column) -> Column:
+        before = F.aggregate(F.slice("__sizes", 1, at), F.lit(0), lambda n, size: n + size + len(OPEN))
         return F.struct(
-            F.url_decode(role).alias("role"),
-            unescape(inside).alias("text"),
-            (before + len(OPEN) + F.length(role) + len(AFTER_ROLE)).cast("bigint").alias("start"),
-            F.length(inside).cast("bigint").alias("length"),
+            F.url_decode(part["role"]).alias("role"),
+            unescape(part["inside"]).alias("text"),
+            (before + len(OPEN) + F.length(part["role"]) + len(AFTER_ROLE)).cast("bigint").alias("start"),
+            F.length(part["inside"]).cast("bigint").alias("length"),
         )
 
-    return F.transform(blocks, one)
+    return (
+        rows.withColumn("__blocks", F.split(formatted, rf"(?<!\\){OPEN}", -1))
+        .withColumn("__parts", F.transform(F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0))), cut))
+        .withColumn("__sizes", F.col("__parts.size"))
+        .withColumn(turns, F.transform("__parts", place))
+        .drop("__blocks", "__parts", "__sizes")
+    )
 
 
 def _same(parsed: Column, turns: Column) -> Column:
@@ -89,9 +98,9 @@ def format_conversations(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     grouped = rows.groupBy(F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("source"))
-    plain = grouped.withColumn("plain", _render(F.col("source"), escaped=False)).withColumn("read", parse(F.col("plain")))
+    plain = parse(grouped.withColumn("plain", _render(F.col("source"), escaped=False)), "plain", "read")
     formatted = F.when(_same(F.col("read"), F.col("source")), F.col("plain")).otherwise(_render(F.col("source"), escaped=True))
-    checked = plain.select("id", "source", formatted.alias("formatted")).withColumn("turns", parse(F.col("formatted")))
+    checked = parse(plain.select("id", "source", formatted.alias("formatted")), "formatted", "turns")
     lost = F.raise_error(F.concat(F.lit("conversation cannot be read back: "), F.col("id").cast("string")))
     return checked.select(
         "id", "formatted", F.when(_same(F.col("turns"), F.col("source")), F.col("turns")).otherwise(lost).alias("turns")
