@@ -38,7 +38,7 @@ def state_of(location: Column | str = "location") -> Column:
 def city_of(location: Column | str = "location") -> Column:
     """Text before the last comma, or the whole value, stripped."""
     loc = _as_col(location)
-    before = F.regexp_extract(loc, r"^(.*),[^,]*$", 1)
+    before = F.regexp_extract(loc, r"(?s)^(.*),[^,]*$", 1)
     return F.when(loc.contains(","), strip(before)).otherwise(strip(loc))
 
 

@@ -174,8 +174,11 @@ def contains_word(c: Column | str, phrases: Iterable[str]) -> Column:
 
 
 def tokens(c: Column | str) -> Column:
-    """Lower-cased maximal runs of Unicode letters; an empty array for null text."""
+    """Maximal runs of Unicode letters, then lower-cased; an empty array for null text.
+
+    Lower-casing first would split words: a capital dotted I becomes a letter and a mark.
+    """
     return F.coalesce(
-        F.regexp_extract_all(F.lower(_as_col(c)), F.lit(r"\p{L}+"), 0),
+        F.transform(F.regexp_extract_all(_as_col(c), F.lit(r"\p{L}+"), 0), F.lower),
         F.array().cast("array<string>"),
     )

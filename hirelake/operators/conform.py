@@ -87,15 +87,25 @@ def replace_sentinel(
     return df.withColumns(updates) if updates else df
 
 
-def select_output(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns`` in the given order."""
-    return df.select(*columns)
+ROW_DIGEST = "__row_digest"
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (null equal to null).
+def with_row_digest(df: DataFrame) -> DataFrame:
+    """Add the SHA-256 digest of the whole row, equal only for rows equal in every column.
 
-    Spark aggregates map-side before the shuffle, so a row repeated many times
-    is combined in each task before it is sent anywhere.
+    Each value is written with its length before it, and null as a dash, so
+    null differs from the empty string and no two rows read alike.
     """
-    return df.dropDuplicates()
+    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    row = F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values])
+    return df.withColumn(ROW_DIGEST, F.unhex(F.sha2(row, 256)))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row per digest of :func:`with_row_digest`, without the digest.
+
+    Columns derived from long texts before this step travel instead of the
+    texts: Spark drops every column that no later step reads from the shuffle.
+    Repeats are combined in each task before anything is sent.
+    """
+    return df.dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)

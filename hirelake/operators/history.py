@@ -61,7 +61,11 @@ def current_postings(raw: DataFrame, landing: DataFrame) -> DataFrame:
     that first brought the winner's values; ``first_scraped_at`` the smallest
     scrape time of the listing.
     """
-    df = with_file_order(raw, landing)
+    return _latest_scrapes(with_file_order(raw, landing))
+
+
+def _latest_scrapes(df: DataFrame) -> DataFrame:
+    """The winning row of each listing among rows of :func:`with_file_order`."""
     win_key = F.struct(
         F.col("scraped_at").isNotNull().alias("has_ts"),
         F.col("scraped_at").alias("ts"),
@@ -86,20 +90,17 @@ def current_postings(raw: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(current: DataFrame, batch: DataFrame, landing: DataFrame) -> DataFrame:
+def merge_current(current: DataFrame, batch: DataFrame, raw: DataFrame, landing: DataFrame) -> DataFrame:
     """Upsert one landed batch into a current-postings table.
 
-    The current table is turned back into one row per listing carrying its
-    first-scrape time; the merged result is the same aggregation over the
-    union, so applying a batch twice leaves the table unchanged.
+    ``raw`` holds all rows landed so far, those of ``batch`` included. Listings
+    that the batch touches are settled anew from their raw rows, so late
+    scrapes find their place and applying a batch twice changes nothing; all
+    other listings keep their rows.
     """
-    keep = ["listing_id", "source_file", "scraped_at"] + POSTING_FIELDS
-    prior = current.select(*keep)
-    firsts = current.select("listing_id", F.col("first_scraped_at").alias("__first"))
-    merged = current_postings(prior.unionByName(batch.select(*keep)), landing)
-    out = merged.join(firsts, "listing_id", "left")
-    first = F.least(F.col("first_scraped_at"), F.col("__first"))
-    return out.withColumn("first_scraped_at", first).drop("__first")
+    touched = batch.select("listing_id").distinct()
+    renewed = _latest_scrapes(with_file_order(raw, landing).join(touched, "listing_id", "left_semi"))
+    return current.join(touched, "listing_id", "left_anti").unionByName(renewed)
 
 
 def version_history(raw: DataFrame) -> DataFrame:
@@ -136,58 +137,17 @@ def version_history(raw: DataFrame) -> DataFrame:
     )
 
 
-HISTORY_COLUMNS = ["listing_id", "version", "valid_from", "valid_to", "is_current", *POSTING_FIELDS]
-
-
-def extend_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply a later batch of raw rows to a version history table.
+def extend_history(history: DataFrame, batch: DataFrame, raw: DataFrame) -> DataFrame:
+    """Apply one landed batch to a version history table.
 
-    For every listing in the batch, its current version is taken as the
-    state before the batch's first row; the batch rows are walked in
-    (scraped_at, source_file) order as in :func:`version_history`. The
-    current version is closed at the first changed row (or kept open when
-    nothing changes) and new versions are appended with the next numbers.
-    Listings absent from the batch keep their rows unchanged, and closed
-    versions are never rewritten.
-
-    The batch is expected to hold scrapes made after each listing's current
-    version began, as a daily load does. A row scraped earlier cannot be
-    placed exactly without the raw rows of the closed versions; listings
-    that receive such rows are rebuilt with :func:`version_history` from
-    their raw rows.
+    ``raw`` holds all rows landed so far, those of ``batch`` included. The
+    versions of listings that the batch touches are built anew from their raw
+    rows, so a scrape that lands late splits the version it falls into;
+    all other listings keep their rows.
     """
-    rows = (
-        batch.where(F.col("scraped_at").isNotNull())
-        .select("listing_id", "scraped_at", "source_file", *POSTING_FIELDS)
-        .dropDuplicates()
-    )
-    touched = rows.select("listing_id").distinct()
-    current = history.where(F.col("is_current")).join(touched, "listing_id", "left_semi")
-    base = current.select(
-        "listing_id",
-        F.col("valid_from").alias("scraped_at"),
-        F.lit(None).cast("string").alias("source_file"),
-        *POSTING_FIELDS,
-        F.col("version").alias("__base"),
-        F.lit(0).alias("__first"),
-    )
-    incoming = rows.select("*", F.lit(None).cast("int").alias("__base"), F.lit(1).alias("__first"))
-    combined = base.unionByName(incoming)
-    order = Window.partitionBy("listing_id").orderBy("scraped_at", "__first", "source_file")
-    state = F.struct(*[F.col(c) for c in POSTING_FIELDS])
-    marked = combined.withColumn("__prev", F.lag(state).over(order)).where(
-        F.col("__prev").isNull() | ~state.eqNullSafe(F.col("__prev"))
-    )
-    offset = F.coalesce(F.max("__base").over(Window.partitionBy("listing_id")), F.lit(1))
-    renumbered = marked.select(
-        "listing_id",
-        (offset + F.row_number().over(order) - 1).cast("int").alias("version"),
-        F.col("scraped_at").alias("valid_from"),
-        F.lead("scraped_at").over(order).alias("valid_to"),
-        *POSTING_FIELDS,
-    ).withColumn("is_current", F.col("valid_to").isNull())
-    kept = history.join(current.select("listing_id", "version"), ["listing_id", "version"], "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(renumbered.select(*HISTORY_COLUMNS))
+    touched = batch.select("listing_id").distinct()
+    renewed = version_history(raw.join(touched, "listing_id", "left_semi"))
+    return history.join(touched, "listing_id", "left_anti").unionByName(renewed)
 
 
 def file_fingerprints(raw: DataFrame) -> DataFrame:

@@ -20,9 +20,14 @@ from hirelake.sources.tables import load_table
 STAGED_DESCRIPTION = "staged_description"
 
 
+def digested_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows, exact repeats included, with the digest that tells repeats."""
+    return conform.with_row_digest(load_table(spark, root, "staged_postings"))
+
+
 def distinct_staged(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows without exact repeats."""
-    return conform.exact_distinct(load_table(spark, root, "staged_postings"))
+    return conform.distinct_rows(digested_staged(spark, root))
 
 
 def enrich_with_description(staged: DataFrame) -> DataFrame:
@@ -33,8 +38,12 @@ def enrich_with_description(staged: DataFrame) -> DataFrame:
 
 
 def enriched_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched distinct staged rows (all staged columns plus derived fields)."""
-    return enrich_with_description(distinct_staged(spark, root))
+    """Enriched distinct staged rows (all staged columns plus derived fields).
+
+    Fields are derived before repeats are removed, so a report that reads only
+    derived fields never shuffles a description.
+    """
+    return conform.distinct_rows(enrich_with_description(digested_staged(spark, root)))
 
 
 def _ratio(num: str, den: str) -> F.Column:
@@ -238,7 +247,8 @@ def _vocabulary(spark: SparkSession, root: str) -> skills.SkillVocabulary:
 def experience_by_skill(spark: SparkSession, root: str) -> DataFrame:
     """Minimum years asked for by postings mentioning each skill."""
     vocab = _vocabulary(spark, root)
-    df = vocab.with_mention_flags(enriched_postings(spark, root), STAGED_DESCRIPTION)
+    rows = enrich_with_description(digested_staged(spark, root))
+    df = conform.distinct_rows(vocab.with_mention_flags(rows, STAGED_DESCRIPTION))
     aggs = []
     years = F.col("min_years_experience")
     for i in range(len(vocab.skills)):
@@ -258,9 +268,8 @@ def experience_by_skill(spark: SparkSession, root: str) -> DataFrame:
 def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
     """Average salary of postings with and without each skill."""
     vocab = _vocabulary(spark, root)
-    df = vocab.with_mention_flags(
-        enriched_postings(spark, root).where(F.col("avg_salary").isNotNull()), STAGED_DESCRIPTION
-    )
+    rows = enrich_with_description(digested_staged(spark, root)).where(F.col("avg_salary").isNotNull())
+    df = conform.distinct_rows(vocab.with_mention_flags(rows, STAGED_DESCRIPTION))
     salary = F.col("avg_salary")
     aggs = [F.count(F.lit(1)).alias("__n"), F.sum(salary).alias("__sum")]
     for i in range(len(vocab.skills)):
@@ -286,10 +295,10 @@ def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
 def skill_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Postings per month mentioning each skill, with zero months included."""
     vocab = _vocabulary(spark, root)
-    df = vocab.with_mention_flags(
-        distinct_staged(spark, root).select(keys.month_of("scraped_at").alias("month"), "job_description"),
-        "job_description",
+    rows = digested_staged(spark, root).select(
+        conform.ROW_DIGEST, keys.month_of("scraped_at").alias("month"), "job_description"
     )
+    df = conform.distinct_rows(vocab.with_mention_flags(rows, "job_description"))
     aggs = [F.count(F.lit(1)).alias("n_postings")]
     aggs += [F.count_if(vocab.flag(i)).alias(f"n_mentions__{i}") for i in range(len(vocab.skills))]
     wide = df.groupBy("month").agg(*aggs)
@@ -316,8 +325,9 @@ def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
         F.array(*[F.when(vocab.flag(i), F.lit(i)) for i in range(len(names))]),
         lambda x: x.isNotNull(),
     )
+    rows = digested_staged(spark, root).select(conform.ROW_DIGEST, "job_description")
     sets = (
-        vocab.with_mention_flags(distinct_staged(spark, root).select("job_description"), "job_description")
+        conform.distinct_rows(vocab.with_mention_flags(rows, "job_description"))
         .select(mentioned.alias("skills"))
         .groupBy("skills")
         .agg(F.count(F.lit(1)).alias("n"))

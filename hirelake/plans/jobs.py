@@ -9,7 +9,6 @@ enrichment has no shuffle at all).
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +72,8 @@ def stage(
     """
     raw = csv.read_landed_csv(spark, landing_dir, files=files)
     staged = conform_staged(raw, as_of)
-    catalog.append_parquet(staged, staged_dir, PARTITION_COLUMNS)
     catalog.publish_table(spark, table, staged_dir, STAGED_SCHEMA, PARTITION_COLUMNS)
+    catalog.append_rows(staged, table)
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
@@ -234,15 +233,13 @@ def reload_partition(
     spark: SparkSession,
     landing_dir: str,
     landing: DataFrame,
-    staged_dir: str,
     table: str,
     as_of: str,
 ) -> DataFrame:
     """Restage the files that landed on ``as_of``, replacing that load date's partition.
 
-    The write uses dynamic partition overwrite, so only the ``as_of`` folder
-    is replaced and every other partition is left as it was. When nothing
-    landed that day the partition is dropped from the catalog.
+    Every other partition is left as it was. When nothing landed that day the
+    partition is left empty.
     """
     day = F.lit(as_of).cast("date")
     files = [
@@ -251,19 +248,7 @@ def reload_partition(
     ]
     fresh = conform_staged(csv.read_landed_csv(spark, landing_dir, files=files), as_of)
     d = dt.date.fromisoformat(str(as_of))
-    if fresh.limit(1).count() == 0:
-        spark.sql(
-            f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year={d.year}, month={d.month}, day={d.day})"
-        )
-    else:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            catalog.append_parquet(fresh, staged_dir, PARTITION_COLUMNS, mode="overwrite")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        catalog.publish_table(spark, table, staged_dir, STAGED_SCHEMA, PARTITION_COLUMNS)
-    spark.catalog.refreshTable(table)
+    catalog.replace_partition(fresh, table, {"year": d.year, "month": d.month, "day": d.day})
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
@@ -272,13 +257,15 @@ def compact_partitions(
 ) -> DataFrame:
     """Rewrite each partition of a partitioned table into fewer, larger files.
 
-    All partitions are rewritten by one job into a new folder. Rows of a
+    All partitions are rewritten by one job into a new folder below ``work_dir``,
+    which holds the table's files from then on. Rows of a
     partition are spread over ``ceil(bytes / target_bytes)`` writers by a
     salt, so a very large partition is still written in parallel. Each
     partition is then switched to its new folder with ``SET LOCATION``: a
     reader sees either the old or the new files of a partition, never both.
     """
     df = spark.table(table)
+    target = f"{work_dir}/{unique_name('compacted')}"
     sized = df.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
     per_file = sized.groupBy(*PARTITION_COLUMNS, "f").agg(F.max("s").alias("s"))
     per_part = per_file.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes"))
@@ -286,24 +273,13 @@ def compact_partitions(
         *PARTITION_COLUMNS,
         F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("__slots"),
     )
-    salted = df.join(F.broadcast(slots), PARTITION_COLUMNS)
+    salted = df.join(slots, PARTITION_COLUMNS)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__slots"))
     out = salted.withColumn("__salt", salt).repartition(*PARTITION_COLUMNS, "__salt").drop("__slots", "__salt")
-    catalog.append_parquet(out.select(*df.columns), work_dir, PARTITION_COLUMNS, mode="overwrite")
+    catalog.append_parquet(out.select(*df.columns), target, PARTITION_COLUMNS, mode="errorifexists")
     for r in per_part.select(*PARTITION_COLUMNS).collect():
         spec = ", ".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS)
-        loc = f"{work_dir}/" + "/".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS)
+        loc = f"{target}/" + "/".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS)
         spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*STAGED_COLUMNS)
-
-
-def partition_file_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Number of data files behind each partition of ``table``."""
-    df = spark.table(table).select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"))
-    return df.groupBy(*PARTITION_COLUMNS).agg(F.count_distinct("f").alias("n_files"))
-
-
-def slots_for(bytes_: int, target_bytes: int) -> int:
-    """Files a partition of ``bytes_`` is written as."""
-    return max(1, math.ceil(bytes_ / target_bytes))

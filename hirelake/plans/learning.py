@@ -189,7 +189,7 @@ def _salary_pipeline(reg: float) -> Pipeline:
             HashingTF(inputCol="cat_tokens", outputCol="cat_tf", numFeatures=1 << 12, binary=True),
             HashingTF(inputCol="title_tokens", outputCol="title_tf", numFeatures=1 << 11, binary=True),
             HashingTF(inputCol="desc_tokens", outputCol="desc_raw", numFeatures=1 << 13),
-            IDF(inputCol="desc_raw", outputCol="desc_tf", minDocFreq=2),
+            IDF(inputCol="desc_raw", outputCol="desc_tf"),
             VectorAssembler(inputCols=["cat_tf", "title_tf", "desc_tf"], outputCol="features"),
             LinearRegression(labelCol="log_target", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=60),
         ]
@@ -199,7 +199,7 @@ def _salary_pipeline(reg: float) -> Pipeline:
 def _salary_inputs(spark: SparkSession, root: str) -> DataFrame:
     current = current_enriched(spark, root)
     hourly = F.lower(F.col("salary_estimate")).contains("per hour")
-    target = F.when(F.col("avg_salary").isNotNull() & ~F.coalesce(hourly, F.lit(False)), F.col("avg_salary"))
+    target = F.when((F.col("avg_salary") > 0) & ~F.coalesce(hourly, F.lit(False)), F.col("avg_salary"))
     return salary_features(current).join(current.select("listing_id", target.alias(SALARY_TARGET)), "listing_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import keys, text
-from hirelake.operators import enrich, history
+from hirelake.operators import conform, enrich, history
 from hirelake.schema import POSTING_FIELDS
 from hirelake.sources.tables import load_table
 
@@ -135,8 +135,8 @@ def company_size_buckets(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("company").alias("n_companies")
     )
     size = F.col("size")
-    rng = r"^([0-9]+) to ([0-9]+) employees$"
-    plus = r"^([0-9]+)\+ employees$"
+    rng = r"^([0-9]+) to ([0-9]+) employees\z"
+    plus = r"^([0-9]+)\+ employees\z"
     low = F.when(size.rlike(rng), F.regexp_extract(size, rng, 1)).when(
         size.rlike(plus), F.regexp_extract(size, plus, 1)
     )
@@ -355,7 +355,11 @@ def approx_distinct_companies(spark: SparkSession, root: str, rsd: float = 0.01)
 def daily_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows, repeated rows and listings per load date."""
     staged = load_table(spark, root, "staged_postings")
-    per_row = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("__c"))
+    per_row = (
+        conform.with_row_digest(staged)
+        .groupBy("source_date", "listing_id", conform.ROW_DIGEST)
+        .agg(F.count(F.lit(1)).alias("__c"))
+    )
     out = per_row.groupBy("source_date").agg(
         F.sum("__c").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -21,7 +21,7 @@ from hirelake.sources.workspace import shared_root
 WORD_FREQUENCIES_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM staged_postings),
 r AS (SELECT row_number() OVER () AS rid, job_description FROM d),
-t AS (SELECT rid, unnest(regexp_extract_all(lower(job_description), '\p{L}+')) AS token FROM r)
+t AS (SELECT rid, lower(unnest(regexp_extract_all(job_description, '\p{L}+'))) AS token FROM r)
 SELECT token, count(*) AS n_occurrences, count(DISTINCT rid) AS n_postings
 FROM t
 GROUP BY token

@@ -8,7 +8,7 @@ rows written earlier read the new columns as null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -37,27 +37,53 @@ def publish_table(
 ) -> None:
     """Create or update external Parquet table ``table`` at ``path``.
 
-    On first use the table is created with ``schema``; later calls add the
-    columns ``schema`` has and the table lacks. Partitions found under
-    ``path`` are registered either way.
+    On first use the table is created with ``schema`` and the partitions found
+    under ``path`` are registered; later calls add the columns ``schema`` has
+    and the table lacks. From then on the catalog alone says which partitions
+    exist and where: rows are added with :func:`append_rows`, so a dropped
+    partition stays dropped and a compacted one keeps its new files.
     """
     ensure_database(spark, table)
     name = _quote(table)
-    if not spark.catalog.tableExists(table):
+    created = not spark.catalog.tableExists(table)
+    if created:
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
         spark.sql(
-            f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'"
+            f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet OPTIONS (compression 'snappy'){parts} LOCATION '{path}'"
         )
     else:
         known = {f.name.lower() for f in spark.table(table).schema.fields}
         extra = [f for f in schema.fields if f.name.lower() not in known]
         if extra:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(T.StructType(extra))})")
-    if partition_by:
+    if created and partition_by and _exists(spark, path):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a catalog table, each row where its partition's files lie.
+
+    Only partitions that receive rows are registered; no folder is scanned.
+    """
+    df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+
+
+def replace_partition(df: DataFrame, table: str, partition: Mapping[str, int]) -> None:
+    """Make the rows of ``df`` the only ones of one partition; without rows it is left empty."""
+    values = [c for c in df.sparkSession.table(table).columns if c not in partition]
+    spec = ", ".join(f"`{c}` = {v}" for c, v in partition.items())
+    columns = ", ".join(f"`{c}`" for c in values)
+    df.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({spec}) SELECT {columns} FROM {{rows}}", rows=df
+    )
+
+
 def append_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:

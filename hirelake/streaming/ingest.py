@@ -24,9 +24,7 @@ from pyspark.sql import types as T
 
 from hirelake.plans.jobs import conform_staged
 from hirelake.schema import EXPECTED_HEADER, PARTITION_COLUMNS, STAGED_COLUMNS
-from hirelake.sources.csv import CSV_DIALECT, _qualified_root, _relative, column_name, header_names
-
-MAX_CELLS = 64
+from hirelake.sources.csv import CSV_DIALECT, _qualified_root, _relative, cell_names, column_name, landed_file_headers
 
 
 def _mapped_schema(expected: Sequence[str]) -> T.StructType:
@@ -36,27 +34,30 @@ def _mapped_schema(expected: Sequence[str]) -> T.StructType:
     )
 
 
-def name_cells(df: DataFrame, root: str, expected: Sequence[str] = EXPECTED_HEADER, width: int = MAX_CELLS) -> DataFrame:
-    """Map header-less CSV rows (cells ``c0..``) to named columns per file."""
+def name_cells(df: DataFrame, root: str, expected: Sequence[str] = EXPECTED_HEADER) -> DataFrame:
+    """Map header-less CSV rows (``path`` and cells) to named columns per file.
+
+    The last cell is one more than any known header has; a header that fills it
+    belongs to a wider file that landed later, and the run has to start again.
+    """
     out_schema = _mapped_schema(expected)
     names_out = [column_name(n) for n in expected]
     qualified = root
 
     def remap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        headers: dict[str, list[str]] = {}
+        headers: dict[str, dict[str, int]] = {}
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
                 path = r[0]
                 cells = list(r[1:])
                 if path not in headers:
-                    line = ",".join("" if c is None else str(c) for c in cells if c is not None)
-                    names = header_names(line)
-                    if len(names) >= width:
-                        raise ValueError(f"{path}: header has {len(names)} or more columns")
-                    headers[path] = names
+                    if cells[-1] is not None:
+                        raise ValueError(f"{path}: landed after this run had read the headers; run again")
+                    names = cell_names(cells)
+                    headers[path] = {n: names.index(n) for n in set(names)}
                     continue
-                pos = {n: i for i, n in enumerate(headers[path])}
+                pos = headers[path]
                 row = [_relative(path, qualified)]
                 for n in expected:
                     i = pos.get(n)
@@ -70,7 +71,9 @@ def name_cells(df: DataFrame, root: str, expected: Sequence[str] = EXPECTED_HEAD
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Landed CSV files as a stream of named string columns, oldest files first."""
-    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_CELLS)])
+    widest = landed_file_headers(spark, landing_dir).agg(F.max(F.size("names"))).first()[0] or 0
+    width = max(widest, len(EXPECTED_HEADER)) + 1
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
     raw = (
         spark.readStream.schema(cells)
         .options(header=False, **CSV_DIALECT)
@@ -80,7 +83,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
         .csv(landing_dir)
     )
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    framed = raw.select(path.alias("path"), *[F.col(f"c{i}") for i in range(MAX_CELLS)])
+    framed = raw.select(path.alias("path"), *[F.col(f"c{i}") for i in range(width)])
     return name_cells(framed, _qualified_root(spark, landing_dir))
 
 

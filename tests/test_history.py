@@ -64,22 +64,27 @@ def test_version_history_matches_brute_force(spark, root):
     assert got == expected
 
 
-def test_history_built_in_batches_equals_full_build(spark, root):
-    raw = load_table(spark, root, "raw_postings")
-    full = as_dict(history.version_history(raw).toPandas())
-    times = sorted(r[0] for r in raw.where(F.col("scraped_at").isNotNull()).select("scraped_at").distinct().collect())
-    built = None
-    for cut_low, cut_high in [(None, times[len(times) // 3]), (times[len(times) // 3], times[2 * len(times) // 3]), (times[2 * len(times) // 3], None)]:
-        part = raw
-        if cut_low is not None:
-            part = part.where(F.col("scraped_at") >= F.lit(cut_low))
-        if cut_high is not None:
-            part = part.where(F.col("scraped_at") < F.lit(cut_high))
-        built = history.version_history(part) if built is None else history.extend_history(built, part)
-        built = built.checkpoint(eager=True)
+def test_tables_kept_batch_by_batch_equal_full_builds(spark, root):
+    """Files arrive in landing order, some with late scrapes; one batch is applied twice."""
+    raw, landing = load_table(spark, root, "raw_postings"), load_table(spark, root, "landing_files")
+    files = [r[0] for r in landing.orderBy("landed_at", "file_path").select("file_path").collect()]
+    third = -(-len(files) // 3)
     skip = ambiguous_listings(root)
-    got = {k: v for k, v in as_dict(built.toPandas()).items() if k[0] not in skip}
-    assert got == {k: v for k, v in full.items() if k[0] not in skip}
+    versions = current = None
+    for start in (0, third, third, 2 * third):
+        so_far = raw.where(F.col("source_file").isin(files[: start + third]))
+        if versions is None:
+            versions, current = history.version_history(so_far), history.current_postings(so_far, landing)
+        else:
+            batch = raw.where(F.col("source_file").isin(files[start : start + third]))
+            versions = history.extend_history(versions, batch, so_far)
+            current = history.merge_current(current, batch, so_far, landing)
+        versions, current = versions.checkpoint(), current.checkpoint()
+    got = {k: v for k, v in as_dict(versions.toPandas()).items() if k[0] not in skip}
+    assert got == {k: v for k, v in brute_force_versions(root).items() if k[0] not in skip}
+    full = history.current_postings(raw, landing)
+    assert current.count() == full.count()
+    assert current.exceptAll(full).isEmpty()
 
 
 def test_extend_history_small_rows(spark):
@@ -90,12 +95,12 @@ def test_extend_history_small_rows(spark):
         values = dict(fields, job_title=title)
         return (listing, pd.Timestamp(f"2024-01-{day:02d}").to_pydatetime(), file, *[values[c] for c in POSTING_FIELDS])
 
-    first = spark.createDataFrame([row(1, 1, "A"), row(1, 2, "B"), row(2, 1, "X"), row(3, 1, None)], schema)
+    first = spark.createDataFrame([row(1, 1, "A"), row(1, 2, "B"), row(2, 1, "X"), row(3, 1, None), row(5, 1, "K"), row(5, 5, "M")], schema)
     later = spark.createDataFrame(
-        [row(1, 3, "B"), row(1, 4, "A"), row(1, 4, "A", "g"), row(2, 5, "X"), row(4, 5, "N"), row(3, 6, None)],
+        [row(1, 3, "B"), row(1, 4, "A"), row(1, 4, "A", "g"), row(2, 5, "X"), row(4, 5, "N"), row(3, 6, None), row(5, 3, "L")],
         schema,
     )
-    built = history.extend_history(history.version_history(first), later)
+    built = history.extend_history(history.version_history(first), later, first.union(later))
     got = sorted((r.listing_id, r.version, r.job_title, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.is_current) for r in built.collect())
     assert got == [
         (1, 1, "A", 1, 2, False),
@@ -104,4 +109,7 @@ def test_extend_history_small_rows(spark):
         (2, 1, "X", 1, None, True),
         (3, 1, None, 1, None, True),
         (4, 1, "N", 5, None, True),
+        (5, 1, "K", 1, 3, False),
+        (5, 2, "L", 3, 5, False),
+        (5, 3, "M", 5, None, True),
     ]

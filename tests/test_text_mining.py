@@ -18,7 +18,7 @@ LETTERS = regex.compile(r"\p{L}+")
 
 
 def words(s: str | None) -> list[str]:
-    return [] if s is None else LETTERS.findall(s.lower())
+    return [] if s is None else [word.lower() for word in LETTERS.findall(s)]
 
 
 def distinct_descriptions(root: str) -> list[str | None]:
