@@ -41,6 +41,8 @@ SPREAD = 16
 STRIDE = 4
 #: Sets of one signature from which they are compared in blocks, and sets in a block.
 CROWD, BLOCK_SETS = 200, 256
+#: Members of a group that get its name in one task.
+NAMED_TOGETHER = 256
 
 BLOCK = "bucket int, salt int, keys binary, sizes binary, runs binary, shingles binary, counts binary"
 
@@ -435,10 +437,18 @@ def near_duplicates(
         shared.groupBy("salt").applyInPandas(_gather_sets, "key bigint, n bigint, shingles array<bigint>, counts array<int>"),
         "linkable-sets",
     )
-    groups = connected_components(_links(sets, percent), "a", "b").select(F.col("vertex").alias("key"), "component")
-    placed = distinct.join(groups, "key", "left").select("key", "first_id", F.coalesce("component", "key").alias("component"))
-    named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_key = placed.join(named, "component").select("key", "component_id")
+    groups = connected_components(_links(sets, percent), "a", "b").withColumnRenamed("vertex", "key")
+    # The name of a large group is repeated for parts of it, so that no task has to join all its members.
+    parts = F.ceil(F.coalesce("component_size", F.lit(1)) / NAMED_TOGETHER).cast("int")
+    placed = distinct.join(groups, "key", "left").select(
+        "key", "first_id", F.coalesce("component", "key").alias("component"), parts.alias("parts")
+    ).withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    named = (
+        placed.groupBy("component")
+        .agg(F.min("first_id").alias("component_id"), F.max("parts").alias("parts"))
+        .select("component", "component_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    )
+    by_key = placed.join(named, ["component", "part"]).select("key", "component_id")
     return described.join(by_key, "key", "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
