@@ -26,6 +26,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +139,8 @@ def _deal_shingles(width: int, buckets: int) -> Callable[[Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held, number = [], 0, int(np.random.default_rng().integers(SPREAD))
+        # A task that runs again must send every block where it went before.
+        parts, held, number = [], 0, TaskContext.get().partitionId()
         for batch in batches:
             for _, n, owners, hashes in distinct_shingles(batch.column(0), width):
                 parts.append((*_set_keys(owners, hashes, n), hashes))
@@ -417,7 +419,8 @@ def near_duplicates(
     (smallest id reachable over links, itself included). Texts that are null,
     empty or blank have no shingles and are linked with nothing. Rows that
     repeat an id are members like any other, an empty table gives no rows, and
-    other columns are not read.
+    other columns are not read. ``docs`` should be read from files: tasks that
+    run again after a lost executor must meet their rows in the same order.
     """
     if percent < 75:
         raise ValueError("segments are laid out for similarities of 75 percent or more")

@@ -115,6 +115,15 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing, monkeypatch, cro
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_shared_shingles_go_the_same_way_when_tasks_run_again(spark):
+    texts = spark.range(0, 64, numPartitions=8).select(F.concat(F.lit("a b c d e f "), F.col("id").cast("string")))
+    dealt = texts.mapInArrow(ngram_join._deal_shingles(5, 2), ngram_join.BLOCK)
+    routes = dealt.select(F.spark_partition_id(), "bucket", "salt")
+    first = sorted(routes.collect())
+    assert sorted(routes.collect()) == first
+    assert len({salt for *_, salt in first if salt}) == 8
+
+
 def test_similar_sets_always_share_a_signature():
     """Sets at the similarity threshold, of many sizes and with frequent shingles, meet in both directions."""
     rng = np.random.default_rng(3)
