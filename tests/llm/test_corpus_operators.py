@@ -255,6 +255,22 @@ def test_licences_in_any_spelling(spark):
     assert got == {0: ("MIT", ["MIT"], 0), 1: (None, ["MIT"], 1), 2: (None, [], 0), 3: (None, [], 0), 4: (None, [], 0)}
 
 
+def test_full_licence_texts_alone_and_inside_documents(spark):
+    """Every full text, also with other line breaks between other lines, and twice in a row."""
+    names = [
+        "MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only",
+        "LGPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0",
+    ]
+    full = {name: license_scan.KNOWN_LICENSES[name][0] for name in names}
+    rows = [(name, "alone", text) for name, text in full.items()]
+    rows += [(name, "inside", f"About\n{text.replace(' ', chr(10))}\nthe end") for name, text in full.items()]
+    rows += [("MIT", "cut", full["MIT"][:-9] + "\nend"), ("MIT", "both", f"x\n{full['MIT']}\n{full['MIT']}\n{full['ISC']}\ny")]
+    table = spark.createDataFrame([(i, text) for i, (*_, text) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r["id"]: (r["document_license"], r["licenses"]) for r in license_scan.find_licenses(table).collect()}
+    want = {"alone": lambda n: (n, [n]), "inside": lambda n: (None, [n]), "cut": lambda n: (None, []), "both": lambda n: (None, ["ISC", n])}
+    assert got == {i: want[kind](name) for i, (name, kind, _) in enumerate(rows)}
+
+
 def test_toxicity_on_held_out_labels(spark):
     """Made-up texts: toxic ones hold an insult or a word that begins with zork."""
     rng = random.Random(4)
