@@ -64,27 +64,43 @@ def stage(
     table: str,
     as_of: dt.date | str | None = None,
     files: Sequence[str] | None = None,
+    quarantine: DataFrame | None = None,
 ) -> DataFrame:
     """Staging job: landed CSV -> load-date partitioned Snappy Parquet + catalog table.
 
     Every record is kept (repeats too); one ``as_of`` stamps the whole run.
-    Returns the staged table as the catalog now shows it.
+    Files that ``quarantine`` lists as ``file_path`` are skipped. Returns the
+    staged table as the catalog now shows it.
     """
-    raw = csv.read_landed_csv(spark, landing_dir, files=files)
+    headers = None
+    if quarantine is not None:
+        headers = csv.landed_file_headers(spark, landing_dir).join(
+            quarantine.select(F.col("file_path").alias("source_file")), "source_file", "left_anti"
+        )
+    raw = csv.read_landed_csv(spark, landing_dir, files=files, headers=headers)
     staged = conform_staged(raw, as_of)
     catalog.publish_table(spark, table, staged_dir, STAGED_SCHEMA, PARTITION_COLUMNS)
     catalog.append_rows(staged, table)
     return spark.table(table).select(*STAGED_COLUMNS)
 
 
-def enrich_job(spark: SparkSession, staged_path: str, output_dir: str, table: str, mode: str = "append") -> DataFrame:
+def enrich_job(spark: SparkSession, staged_path: str, output_dir: str, table: str) -> DataFrame:
     """Transform job: staged Parquet (read recursively) -> enriched Snappy Parquet table."""
     enriched = enrich.enrich(spread(read_staged(spark, staged_path, recursive=True)))
-    catalog.append_parquet(enriched, output_dir, mode=mode)
+    catalog.append_parquet(enriched, output_dir)
     catalog.publish_table(spark, table, output_dir, enriched.schema)
     return spark.table(table)
 
 
+def rebuild_enriched(spark: SparkSession, staged_table: str, output_dir: str, table: str) -> DataFrame:
+    """Enrich the whole staged table anew; its rows replace those of the enriched table.
+
+    The staged table is read by name, so compacted and reloaded partitions
+    count once, wherever their files lie.
+    """
+    return catalog.replace_table(enrich.enrich(spread(spark.table(staged_table))), table, output_dir)
+
+
 def enrich_postings(spark: SparkSession, root: str) -> DataFrame:
     """Run the transform job over the staged table into a fresh output table."""
     work = new_work_dir(spark, "enriched")

@@ -15,9 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.plans.jobs import enrich_job
-from hirelake.schema import STAGED_SCHEMA
-from hirelake.sources import catalog
+from hirelake.plans.jobs import rebuild_enriched
 from hirelake.streaming.ingest import stage_new_files
 
 
@@ -35,15 +33,8 @@ def daily_refresh(
     ``state_dir`` holds the staged folder, the enriched folder, the staging
     checkpoint and the run log. Returns the enriched table.
     """
-    staged_dir = f"{state_dir}/staged"
-    output_dir = f"{state_dir}/enriched"
-    stage_new_files(spark, landing_dir, staged_dir, f"{state_dir}/checkpoints/staging", as_of)
-    # The staged folder is a stream sink: its commit log, not the catalog,
-    # decides which files are visible, so the table is registered without
-    # catalog-managed partitions.
-    catalog.publish_table(spark, staged_table, staged_dir, STAGED_SCHEMA)
-    result = enrich_job(spark, staged_dir, output_dir, output_table, mode="overwrite")
-    spark.catalog.refreshTable(output_table)
+    stage_new_files(spark, landing_dir, f"{state_dir}/staged", staged_table, f"{state_dir}/checkpoints/staging", as_of)
+    result = rebuild_enriched(spark, staged_table, f"{state_dir}/enriched", output_table)
     runs = spark.createDataFrame(
         [(job_name, str(as_of))], "job_name string, as_of string"
     ).withColumn("committed_at", F.current_timestamp())

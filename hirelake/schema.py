@@ -65,6 +65,9 @@ STAGED_SCHEMA = T.StructType(
     ]
 )
 
+# Column of the staged table that names the incremental batch a row came with.
+LOAD_ID = "load_id"
+
 # Enriched output table, in publishing order.
 ENRICHED_COLUMNS = [
     "listing_id",

@@ -9,10 +9,15 @@ rows written earlier read the new columns as null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelake.sources.workspace import new_work_dir, unique_name
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -70,20 +75,54 @@ def append_rows(df: DataFrame, table: str) -> None:
     """Append ``df`` to a catalog table, each row where its partition's files lie.
 
     Only partitions that receive rows are registered; no folder is scanned.
+    Columns that the table has and ``df`` lacks are null in the new rows.
     """
-    df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+    fields = df.sparkSession.table(table).schema.fields
+    values = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+    df.select(*values).write.insertInto(table)
 
 
 def replace_partition(df: DataFrame, table: str, partition: Mapping[str, int]) -> None:
     """Make the rows of ``df`` the only ones of one partition; without rows it is left empty."""
     values = [c for c in df.sparkSession.table(table).columns if c not in partition]
     spec = ", ".join(f"`{c}` = {v}" for c, v in partition.items())
-    columns = ", ".join(f"`{c}`" for c in values)
+    columns = ", ".join(f"`{c}`" if c in df.columns else "NULL" for c in values)
     df.sparkSession.sql(
         f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({spec}) SELECT {columns} FROM {{rows}}", rows=df
     )
 
 
+def remove_from_partition(table: str, rows: Column, partition: Mapping[str, int], spark: SparkSession) -> None:
+    """Take the rows that satisfy ``rows`` out of one partition; without such rows nothing is written."""
+    inside = reduce(and_, [F.col(c) == v for c, v in partition.items()])
+    content = spark.table(table).where(inside)
+    if content.where(rows).isEmpty():
+        return
+    # A partition cannot be overwritten while it is read, so the rest is set aside first.
+    aside = new_work_dir(spark, "kept-rows")
+    content.where(~F.coalesce(rows, F.lit(False))).write.parquet(aside)
+    replace_partition(spark.read.schema(content.schema).parquet(aside), table, partition)
+
+
+def replace_table(df: DataFrame, table: str, root: str) -> DataFrame:
+    """Make the rows of ``df`` the only ones of an unpartitioned table and return the table.
+
+    They are written to a new folder below ``root``, to which the table is then
+    switched: readers find the old rows or the new ones, never a mixture, and
+    ``df`` may read the table itself. Older folders are left to the owner's
+    clean-up.
+    """
+    spark = df.sparkSession
+    folder = f"{root}/{unique_name('version')}"
+    append_parquet(df, folder, mode="errorifexists")
+    known = spark.catalog.tableExists(table)
+    publish_table(spark, table, folder, df.schema)
+    if known:
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    return spark.table(table).select(*df.columns)
+
+
 def append_parquet(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:

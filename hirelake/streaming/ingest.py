@@ -1,10 +1,12 @@
 """Incremental staging: stage only landed files no earlier run has committed.
 
 The landing folder is read as a CSV file stream. Structured Streaming records
-every file it has taken in the checkpoint, and the Parquet file sink commits
-each micro-batch to its own log, so a rerun stages only new files and a run
-stopped midway resumes without losing or repeating rows. A file is known by
-its path: a re-delivered copy under a new name is a new file.
+every file it has taken in the checkpoint, so a rerun stages only new files.
+Batches are appended to the same catalog table that batch staging writes. Rows
+carry the id of their batch; when a stopped run resumes with a batch that was
+already begun, the rows it had left are taken out before the batch is written
+again. A file is known by its path: a re-delivered copy under a new name is a
+new file.
 
 Headers differ between files, so the stream reads header lines as rows and
 maps cells to names per file. CSV files with multi-line records are never
@@ -15,6 +17,7 @@ task sees for a file is that file's header, which names the rows after it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.plans.jobs import conform_staged
-from hirelake.schema import EXPECTED_HEADER, PARTITION_COLUMNS, STAGED_COLUMNS
+from hirelake.schema import EXPECTED_HEADER, LOAD_ID, PARTITION_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
+from hirelake.sources import catalog
 from hirelake.sources.csv import CSV_DIALECT, _qualified_root, _relative, cell_names, column_name, landed_file_headers
 
 
@@ -87,33 +91,61 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     return name_cells(framed, _qualified_root(spark, landing_dir))
 
 
+def _settle_batch(spark: SparkSession, table: str, stream: str, load: str, day: dt.date) -> None:
+    """Take out what an earlier, stopped attempt at batch ``load`` left in ``table``.
+
+    Every attempt first notes its batch and load date in a table property, so
+    only a repeated batch looks for rows, and only in that date's partition.
+    """
+    noted = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(stream, "")
+    batch, _, earlier = noted.partition(" ")
+    if batch == load:
+        catalog.remove_from_partition(table, F.col(LOAD_ID) == load, _partition(dt.date.fromisoformat(earlier)), spark)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{stream}' = '{load} {day}')")
+
+
+def _partition(day: dt.date) -> dict[str, int]:
+    return {"year": day.year, "month": day.month, "day": day.day}
+
+
 def stage_new_files(
     spark: SparkSession,
     landing_dir: str,
     staged_dir: str,
+    table: str,
     checkpoint: str,
     as_of: dt.date | str | None = None,
     files_per_batch: int = 100,
-) -> None:
-    """Stage every landed file not yet committed, stamped with this run's ``as_of``.
-
-    Runs until the files present at the start are staged, then stops.
+    quarantine: DataFrame | None = None,
+) -> DataFrame:
+    """Append every landed file that no earlier run committed to the staged table.
+
+    Rows are stamped with this run's ``as_of``. Runs until the files present at
+    the start are staged, then stops, and returns the table. Batch staging,
+    compaction and reloads work on the same table. ``quarantine`` lists, as
+    ``file_path``, files to leave out; they count as seen, so a mended file has
+    to land under a new name.
     """
-    staged = conform_staged(landing_stream(spark, landing_dir, files_per_batch), as_of)
+    day = dt.date.fromisoformat(str(as_of)) if as_of else spark.sql("SELECT current_date()").first()[0]
+    schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField(LOAD_ID, T.StringType())])
+    catalog.publish_table(spark, table, staged_dir, schema, PARTITION_COLUMNS)
+    stream = "staging." + hashlib.sha256(_qualified_root(spark, checkpoint).encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, number: int) -> None:
+        load = f"{stream}.{number}"
+        if quarantine is not None:
+            batch = batch.join(quarantine.select(F.col("file_path").alias("source_file")), "source_file", "left_anti")
+        _settle_batch(spark, table, stream, load, day)
+        catalog.append_rows(conform_staged(batch, day).withColumn(LOAD_ID, F.lit(load)), table)
+
     query = (
-        staged.select(*STAGED_COLUMNS)
-        .writeStream.format("parquet")
+        landing_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
-        .partitionBy(*PARTITION_COLUMNS)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(staged_dir)
+        .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def read_committed(spark: SparkSession, staged_dir: str) -> DataFrame:
-    """The staged rows the sink has committed (its log hides partial batches)."""
-    return spark.read.parquet(staged_dir).select(*STAGED_COLUMNS)
+    # The stream wrote through a session of its own.
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*STAGED_COLUMNS)

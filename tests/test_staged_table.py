@@ -49,6 +49,51 @@ def test_staging_reload_and_compaction_share_one_table(spark, tmp_path):
     assert stage("b.csv", "2024-01-02") == {"2024-01-01": 2, "2024-01-02": 2}
 
 
+def stage_incrementally(spark, tmp_path, landing_dir, table, day="2024-01-01", **options):
+    return ingest.stage_new_files(
+        spark, str(landing_dir), str(tmp_path / "staged"), table, str(tmp_path / "checkpoint"), day, **options
+    )
+
+
+def test_stopped_incremental_run_resumes_in_the_shared_table(spark, tmp_path, monkeypatch):
+    # Postings made up for the test.
+    landing_dir, table = tmp_path / "landing", f"t{uuid.uuid4().hex[:8]}.staged"
+    write(landing_dir, "a.csv", "listing id,job title", "1,Analyst", "1,Analyst")
+    assert days(stage_incrementally(spark, tmp_path, landing_dir, table)) == {"2024-01-01": 2}
+    assert days(jobs.stage(spark, str(landing_dir), str(tmp_path / "staged"), table, as_of="2024-01-01")) == {"2024-01-01": 4}
+    write(landing_dir, "b.csv", "listing id,job title", "2,Clerk", "3,Engineer")
+
+    append = ingest.catalog.append_rows
+
+    def stopped(rows, name):
+        append(rows, name)
+        raise RuntimeError("stopped after its rows were written")
+
+    monkeypatch.setattr(ingest.catalog, "append_rows", stopped)
+    with pytest.raises(Exception, match="stopped after"):
+        stage_incrementally(spark, tmp_path, landing_dir, table)
+    monkeypatch.undo()
+    spark.catalog.refreshTable(table)
+    assert days(spark.table(table)) == {"2024-01-01": 6}
+    # Compaction between the stop and the restart moves the rows to other files.
+    jobs.compact_partitions(spark, table, str(tmp_path / "compacted"))
+    # The restart commits the file under its own date; what the stopped run left goes.
+    for _ in range(2):
+        assert days(stage_incrementally(spark, tmp_path, landing_dir, table, "2024-01-02")) == {"2024-01-01": 4, "2024-01-02": 2}
+
+
+def test_quarantined_files_are_not_staged(spark, tmp_path):
+    # Postings made up for the test.
+    landing_dir, table = tmp_path / "landing", f"t{uuid.uuid4().hex[:8]}.staged"
+    write(landing_dir, "good.csv", "listing id,job title", "1,Analyst")
+    write(landing_dir, "bad.csv", "listing id", "2")
+    listed = spark.createDataFrame([("bad.csv",)], "file_path string")
+    batch = jobs.stage(spark, str(landing_dir), str(tmp_path / "staged"), table, "2024-01-01", quarantine=listed)
+    assert [r["listing_id"] for r in batch.collect()] == [1]
+    both = stage_incrementally(spark, tmp_path, landing_dir, table, "2024-01-02", quarantine=listed)
+    assert sorted((r["listing_id"], r["day"]) for r in both.collect()) == [(1, 1), (1, 2)]
+
+
 @pytest.fixture
 def odd_headers(tmp_path):
     # Headers made up for the test: a blank name, 70 columns, one longer than 64 KiB, a line break in a name.
@@ -65,10 +110,8 @@ def test_odd_headers_read_alike_in_batches_and_streams(spark, tmp_path, odd_head
     expected = {(77, "Analyst"), (78, "Engineer"), (79, "Clerk"), (80, "Night\nguard")}
     batch = csv.read_landed_csv(spark, str(odd_headers)).select("listing_id", "job_title").collect()
     assert {(int(r[0]), r[1]) for r in batch} == expected and len(batch) == 4
-    staged = str(tmp_path / "staged")
     for _ in range(2):
-        ingest.stage_new_files(spark, str(odd_headers), staged, str(tmp_path / "checkpoint"), "2024-01-01")
-        rows = ingest.read_committed(spark, staged).select("listing_id", "job_title").collect()
+        rows = stage_incrementally(spark, tmp_path, odd_headers, "t_odd_headers.staged").select("listing_id", "job_title").collect()
         assert {tuple(r) for r in rows} == expected and len(rows) == 4
 
 
