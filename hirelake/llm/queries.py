@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from hirelake.llm import (
     embedding_dedup,
     exact_dedup,
     license_scan,
-    merkle,
     mixing,
     ngram_join,
     packing,
@@ -106,26 +103,3 @@ def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of texts that share three quarters of their five-word runs."""
     return ngram_join.near_duplicates(load_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
-
-
-def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in a Merkle manifest, and whether a copy of it still fits.
-
-    The copies of every third document (by the CRC-32 of its id) have lost their
-    capital letters; the proof must reject those that had any.
-    """
-    docs = load_table(spark, sf_dir, "documents")
-    columns = ("doc_id", "source", "lang", "n_chars", "text")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    altered = merkle.row_digest({c: lowered if c == "text" else F.col(c) for c in columns})
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    proofs = merkle.build_manifest(docs, columns, also={"altered": F.when(changed, altered)})
-    folded = merkle.folded_root(F.coalesce("altered", "leaf"), F.col("path"))
-    return proofs.select(
-        F.col("id").alias("doc_id"),
-        "leaf",
-        "subroot",
-        "root",
-        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
-        folded.alias("folded_root"),
-    ).withColumn("verified", F.col("folded_root") == F.col("root"))
