@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import (
+    collocations,
     embedding_dedup,
     exact_dedup,
     license_scan,
@@ -103,3 +104,8 @@ def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of texts that share three quarters of their five-word runs."""
     return ngram_join.near_duplicates(load_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def collocation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of each language of the documents."""
+    return collocations.mine_collocations(load_table(spark, sf_dir, "documents"))
