@@ -42,6 +42,9 @@ NORMAL = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\n\x0b\x0c\
 #: Texts that a task counts at once.
 ROWS_AT_ONCE = 4096
 
+#: Parts of a language that are ranked apart before the best of them meet.
+PARTS = 64
+
 COUNTS = "lang string, phrase string, hash bigint, n bigint"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -222,6 +225,10 @@ def mine_collocations(
         part.join(small(totals), "lang").withColumn("cut", _weakest_cut(order)).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
         for order, part in enumerate(chosen, 2)
     ]
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = reduce(DataFrame.unionAll, scored).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task sorts a whole language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    ranked = reduce(DataFrame.unionAll, scored)
+    for keys in (["lang", part], ["lang"]):
+        best = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
