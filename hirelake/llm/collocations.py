@@ -1,15 +1,17 @@
 """Mine phrases whose words occur together far more often than apart.
 
-Phrases are counted order by order. A phrase can only be frequent if both the
-phrase without its last word and the phrase without its first word are, so each
-order counts only what the order before left open. The counts form two streams:
-one in prefix order, one in suffix order. Merge-joining them with the counts of
-the order below yields, for every phrase, the counts of all its beginnings and
-endings, and tells which shorter phrases never occur outside a longer one.
-
-Tasks get the frequent phrases of the order before as a bitmap of hashes. It has
-a fixed size; a false hit costs a needless count, never a wrong one, since counts
-themselves are made on the words.
+A phrase can only be frequent if all shorter phrases inside it are. So a first
+pass over the texts counts hashes of words and word pairs alone, and later passes
+count, on the words themselves, only what may be frequent: first phrases of up to
+three words, then two orders at a time.
+
+The counts form two streams: one in prefix order, one in suffix order.
+Merge-joining them with the counts of the order below yields, for every phrase,
+the counts of all its beginnings and endings, and tells which shorter phrases
+never occur outside a longer one.
+
+Tasks get the frequent phrases of the pass before as a bitmap of hashes. It has
+a fixed size; a false hit costs a needless count, never a wrong one.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import string
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -45,7 +47,10 @@ ROWS_AT_ONCE = 4096
 #: Parts of a language that are ranked apart before the best of them meet.
 PARTS = 64
 
-COUNTS = "lang string, phrase string, hash bigint, n bigint"
+HASHED = "hash bigint, n bigint"
+COUNTS = "lang string, words int, phrase string, hash bigint, n bigint"
+#: Bits of a hash that the first pass counts by; fewer bits make a smaller shuffle.
+SHORT = np.uint64((1 << 40) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,13 +66,14 @@ class _Vocabulary:
         self.numbers: defaultdict[bytes, int] = defaultdict(lambda: len(self.numbers))
         self.numbers[EDGE]
 
-    def number(self, texts: pa.Array) -> np.ndarray:
+    def number(self, texts: pa.Array, edges: int) -> np.ndarray:
+        """Numbers of all words, with an edge after each text and ``edges`` more at the end."""
         known = self.numbers.__getitem__
-        parts = [np.zeros(1, np.int32)]
+        parts = []
         for text in texts:
             tokens = text_tokens(text.as_py() or "")
-            parts += [np.fromiter(map(known, tokens), np.int32, len(tokens)), parts[0]]
-        return np.concatenate(parts)
+            parts += [np.fromiter(map(known, tokens), np.int32, len(tokens)), np.zeros(1, np.int32)]
+        return np.concatenate([*parts, np.zeros(edges, np.int32)])
 
 
 def _phrase_hashes(words: np.ndarray, order: int) -> np.ndarray:
@@ -91,32 +97,11 @@ def _counted(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return first, counts
 
 
-def _count_phrases(order: int, frequent: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow step from (lang, text) to the phrases of ``order`` words and their counts in each batch.
+ArrowStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    ``frequent`` holds the bits of the shorter phrases that may be frequent.
-    """
 
-    def count(lang: str, texts: pa.Array) -> pa.RecordBatch:
-        vocabulary = _Vocabulary()
-        tokens = vocabulary.number(texts)
-        words = list(vocabulary.numbers)
-        seed = zlib.crc32(lang.encode())
-        hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)[tokens]
-        starts = np.flatnonzero(tokens[: len(tokens) - order + 1])
-        if frequent is not None:
-            bits = _bit(_phrase_hashes(hashes, order - 1))
-            maybe = frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
-            starts = starts[(maybe[starts] & maybe[starts + 1]).astype(bool)]
-        for k in range(1, order):
-            starts = starts[tokens[starts + k] != 0]
-        first, counts = _counted([tokens[starts + k] for k in range(order)])
-        starts = starts[first]
-        rows = np.stack([tokens[starts + k] for k in range(order)], axis=1).tolist()
-        phrases = [b" ".join([words[i] for i in row]).decode() for row in rows]
-        found = _phrase_hashes(hashes, order)[starts].view(np.int64)
-        columns = [pa.array([lang] * len(rows), pa.string()), pa.array(phrases, pa.string()), pa.array(found), pa.array(counts, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "hash", "n"])
+def _by_language(count: Callable[[str, pa.Array], pa.RecordBatch]) -> ArrowStep:
+    """Arrow step that gives ``count`` the texts of one language, some thousand at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,6 +113,65 @@ def _count_phrases(order: int, frequent: np.ndarray | None) -> Callable[[Iterato
     return run
 
 
+def _number_and_hash(lang: str, texts: pa.Array, longest: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words, then for every place in the texts its word's number and hash."""
+    vocabulary = _Vocabulary()
+    tokens = vocabulary.number(texts, longest)
+    words = list(vocabulary.numbers)
+    seed = zlib.crc32(lang.encode())
+    return words, tokens, np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)[tokens]
+
+
+def _count_hashes(lang: str, texts: pa.Array) -> pa.RecordBatch:
+    """Hashes of words and word pairs, and how often each occurs."""
+    _, tokens, hashes = _number_and_hash(lang, texts, 2)
+    inside = tokens != 0
+    pairs = _phrase_hashes(hashes, 2)[inside[:-1] & inside[1:]]
+    found, counts = np.unique(np.concatenate([hashes[inside], pairs]) & SHORT, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
+
+
+def _count_phrases(orders: Sequence[int], frequent: np.ndarray, known: int) -> ArrowStep:
+    """Arrow step from (lang, text) to the phrases of ``orders`` words and their counts in each batch.
+
+    ``frequent`` holds the bits of the phrases of ``known`` words that may be
+    frequent, and of shorter ones where those are counted. A last row without a
+    phrase has the number of all words.
+    """
+
+    def count(lang: str, texts: pa.Array) -> pa.RecordBatch:
+        words, tokens, hashes = _number_and_hash(lang, texts, max(orders))
+        rows = [pa.array([lang]), pa.array([0], pa.int32()), pa.array([None], pa.string()), pa.array([0], pa.int64())]
+        parts = [[*rows, pa.array([np.count_nonzero(tokens)], pa.int64())]]
+        for order in orders:
+            window = min(order, known)
+            bits = _bit(_phrase_hashes(hashes, window))
+            maybe = (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            starts = np.flatnonzero(tokens[: len(tokens) - order + 1])
+            for k in range(order - window + 1):
+                starts = starts[maybe[starts + k]]
+            for k in range(1, order):
+                starts = starts[tokens[starts + k] != 0]
+            first, counts = _counted([tokens[starts + k] for k in range(order)])
+            starts = starts[first]
+            rows = np.stack([tokens[starts + k] for k in range(order)], axis=1).tolist()
+            phrases = [b" ".join([words[i] for i in row]).decode() for row in rows]
+            found = _phrase_hashes(hashes, order)[starts].view(np.int64)
+            parts.append(
+                [
+                    pa.array([lang] * len(rows), pa.string()),
+                    pa.array([order] * len(rows), pa.int32()),
+                    pa.array(phrases, pa.string()),
+                    pa.array(found),
+                    pa.array(counts, pa.int64()),
+                ]
+            )
+        columns = [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "hash", "n"])
+
+    return _by_language(count)
+
+
 def _frequent_bits(counts: DataFrame) -> np.ndarray:
     """Bitmap of the hashes of ``counts``, at most FILTER_BITS / SPAN rows of four kilobytes."""
     bit = F.shiftrightunsigned("hash", 7) % FILTER_BITS
@@ -138,13 +182,21 @@ def _frequent_bits(counts: DataFrame) -> np.ndarray:
     return frequent.reshape(-1)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Occurrences (``a``) of every word of ``texts`` (lang, text)."""
-    return _summed(texts.mapInArrow(_count_phrases(1, None), COUNTS))
-
+def count_phrases(texts: DataFrame, longest: int, at_least: int) -> Iterator[DataFrame]:
+    """Tables of the phrases (lang, words, phrase, hash, a) that occur ``at_least`` times, two orders in each.
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.min("hash").alias("hash"), F.sum("n").alias("a"))
+    The first table holds single words too. Every table has a row without a
+    phrase for each language, with the number of all its words.
+    """
+    hashed = texts.mapInArrow(_by_language(_count_hashes), HASHED).groupBy("hash").agg(F.sum("n").alias("a"))
+    frequent, known = hashed.where(F.col("a") >= at_least), 2
+    for last in range(3, longest + 2, 2):
+        orders = range(1 if last == 3 else last - 1, min(last, longest) + 1)
+        counts = texts.mapInArrow(_count_phrases(orders, _frequent_bits(frequent), known), COUNTS)
+        sums = counts.groupBy("lang", "words", "phrase").agg(F.min("hash").alias("hash"), F.sum("n").alias("a"))
+        counted = write_once(sums.where((F.col("a") >= at_least) | F.col("phrase").isNull()), "phrase-counts")
+        yield counted
+        frequent, known = counted.where(F.col("words") == last), last
 
 
 def _in_stream_order(counts: DataFrame, shorter: DataFrame, order: int) -> DataFrame:
@@ -208,15 +260,14 @@ def mine_collocations(
     Other columns are not read.
     """
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    words = write_once(count_words(texts), "word-counts")
-    totals = write_once(words.groupBy("lang").agg(F.sum("a").alias("n")), "word-totals")
+    tables = list(count_phrases(texts, longest, at_least))
+    totals = tables[0].where(F.col("phrase").isNull()).select("lang", F.col("a").alias("n"))
     none = F.array().cast("array<bigint>")
-    shorter = words.where(F.col("a") >= at_least).withColumns({"lefts": none, "rights": none})
+    shorter = tables[0].where("words = 1").withColumns({"lefts": none, "rights": none})
     chosen = []
     for order in range(2, longest + 1):
-        counted = _summed(texts.mapInArrow(_count_phrases(order, _frequent_bits(shorter)), COUNTS))
-        phrases = _in_stream_order(counted.where(F.col("a") >= at_least), shorter, order)
-        phrases = write_once(phrases, "phrase-counts")
+        counted = tables[(order - 2) // 2].where(F.col("words") == order).select("lang", "phrase", "a")
+        phrases = write_once(_in_stream_order(counted, shorter, order), "phrase-parts")
         if order > 2:
             chosen[-1] = _outside_longer(chosen[-1], phrases, inside_share)
         chosen.append(phrases)
