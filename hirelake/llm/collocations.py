@@ -1,9 +1,10 @@
 """Mine phrases whose words occur together far more often than apart.
 
 A phrase can only be frequent if all shorter phrases inside it are. So a first
-pass over the texts counts hashes of words and word pairs alone, and later passes
-count, on the words themselves, only what may be frequent: first phrases of up to
-three words, then two orders at a time.
+pass over the texts counts mere hashes of words and word pairs. A second one counts
+the frequent ones among them on the words themselves, and hashes of the triples
+that frequent pairs allow. A third one counts all longer phrases that frequent
+triples allow.
 
 The counts form two streams: one in prefix order, one in suffix order.
 Merge-joining them with the counts of the order below yields, for every phrase,
@@ -47,9 +48,8 @@ ROWS_AT_ONCE = 4096
 #: Parts of a language that are ranked apart before the best of them meet.
 PARTS = 64
 
-HASHED = "hash bigint, n bigint"
 COUNTS = "lang string, words int, phrase string, hash bigint, n bigint"
-#: Bits of a hash that the first pass counts by; fewer bits make a smaller shuffle.
+#: Bits of a hash that phrases without their words are counted by; fewer make a smaller shuffle.
 SHORT = np.uint64((1 << 40) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,7 +100,7 @@ def _counted(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 ArrowStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _by_language(count: Callable[[str, pa.Array], pa.RecordBatch]) -> ArrowStep:
+def _by_language(count: Callable[[str, pa.Array], Iterator[pa.RecordBatch]]) -> ArrowStep:
     """Arrow step that gives ``count`` the texts of one language, some thousand at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,7 @@ def _by_language(count: Callable[[str, pa.Array], pa.RecordBatch]) -> ArrowStep:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 for lang in part.column(0).unique():
-                    yield count(lang.as_py(), part.filter(pc.equal(part.column(0), lang)).column(1))
+                    yield from count(lang.as_py(), part.filter(pc.equal(part.column(0), lang)).column(1))
 
     return run
 
@@ -122,52 +122,54 @@ def _number_and_hash(lang: str, texts: pa.Array, longest: int) -> tuple[list[byt
     return words, tokens, np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)[tokens]
 
 
-def _count_hashes(lang: str, texts: pa.Array) -> pa.RecordBatch:
-    """Hashes of words and word pairs, and how often each occurs."""
-    _, tokens, hashes = _number_and_hash(lang, texts, 2)
-    inside = tokens != 0
-    pairs = _phrase_hashes(hashes, 2)[inside[:-1] & inside[1:]]
-    found, counts = np.unique(np.concatenate([hashes[inside], pairs]) & SHORT, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
+def _rows(lang: str | None, words: int, phrases: list[str] | None, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    size = len(hashes)
+    columns = [
+        pa.array([lang] * size, pa.string()),
+        pa.array(np.full(size, words, np.int32)),
+        pa.nulls(size, pa.string()) if phrases is None else pa.array(phrases, pa.string()),
+        pa.array(hashes.view(np.int64)),
+        pa.array(counts, pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "hash", "n"])
 
 
-def _count_phrases(orders: Sequence[int], frequent: np.ndarray, known: int) -> ArrowStep:
-    """Arrow step from (lang, text) to the phrases of ``orders`` words and their counts in each batch.
+def _count_phrases(written: Sequence[int], hashed: Sequence[int], frequent: np.ndarray | None, known: int) -> ArrowStep:
+    """Arrow step from (lang, text) to phrases and their counts in each batch.
 
-    ``frequent`` holds the bits of the phrases of ``known`` words that may be
-    frequent, and of shorter ones where those are counted. A last row without a
-    phrase has the number of all words.
+    Phrases of as many words as ``written`` says are spelled out, those of
+    ``hashed`` are hashes only, without a language. ``frequent`` holds the bits of
+    the phrases of up to ``known`` words that may be frequent; without it all count.
+    Where phrases are spelled out, a row of no words has the number of all words.
     """
 
-    def count(lang: str, texts: pa.Array) -> pa.RecordBatch:
-        words, tokens, hashes = _number_and_hash(lang, texts, max(orders))
-        rows = [pa.array([lang]), pa.array([0], pa.int32()), pa.array([None], pa.string()), pa.array([0], pa.int64())]
-        parts = [[*rows, pa.array([np.count_nonzero(tokens)], pa.int64())]]
-        for order in orders:
-            window = min(order, known)
-            bits = _bit(_phrase_hashes(hashes, window))
-            maybe = (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    def count(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        words, tokens, hashes = _number_and_hash(lang, texts, max([*written, *hashed]))
+
+        def places(order: int) -> np.ndarray:
             starts = np.flatnonzero(tokens[: len(tokens) - order + 1])
-            for k in range(order - window + 1):
-                starts = starts[maybe[starts + k]]
+            if frequent is not None:
+                window = min(order, known)
+                bits = _bit(_phrase_hashes(hashes, window))
+                maybe = (frequent[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                for k in range(order - window + 1):
+                    starts = starts[maybe[starts + k]]
             for k in range(1, order):
                 starts = starts[tokens[starts + k] != 0]
+            return starts
+
+        for order in hashed:
+            found, counts = np.unique(_phrase_hashes(hashes, order)[places(order)] & SHORT, return_counts=True)
+            yield _rows(None, order, None, found, counts)
+        for order in written:
+            starts = places(order)
             first, counts = _counted([tokens[starts + k] for k in range(order)])
             starts = starts[first]
             rows = np.stack([tokens[starts + k] for k in range(order)], axis=1).tolist()
             phrases = [b" ".join([words[i] for i in row]).decode() for row in rows]
-            found = _phrase_hashes(hashes, order)[starts].view(np.int64)
-            parts.append(
-                [
-                    pa.array([lang] * len(rows), pa.string()),
-                    pa.array([order] * len(rows), pa.int32()),
-                    pa.array(phrases, pa.string()),
-                    pa.array(found),
-                    pa.array(counts, pa.int64()),
-                ]
-            )
-        columns = [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "hash", "n"])
+            yield _rows(lang, order, phrases, _phrase_hashes(hashes, order)[starts], counts)
+        if written:
+            yield _rows(lang, 0, None, np.zeros(1, np.uint64), np.array([np.count_nonzero(tokens)]))
 
     return _by_language(count)
 
@@ -182,21 +184,19 @@ def _frequent_bits(counts: DataFrame) -> np.ndarray:
     return frequent.reshape(-1)
 
 
-def count_phrases(texts: DataFrame, longest: int, at_least: int) -> Iterator[DataFrame]:
-    """Tables of the phrases (lang, words, phrase, hash, a) that occur ``at_least`` times, two orders in each.
+def count_phrases(texts: DataFrame, longest: int, at_least: int) -> list[DataFrame]:
+    """Phrases (lang, words, phrase, a) that occur ``at_least`` times: those of one or two words, then longer ones.
 
-    The first table holds single words too. Every table has a row without a
-    phrase for each language, with the number of all its words.
+    Both tables have a row of no words for each language, with the number of all its words.
     """
-    hashed = texts.mapInArrow(_by_language(_count_hashes), HASHED).groupBy("hash").agg(F.sum("n").alias("a"))
-    frequent, known = hashed.where(F.col("a") >= at_least), 2
-    for last in range(3, longest + 2, 2):
-        orders = range(1 if last == 3 else last - 1, min(last, longest) + 1)
-        counts = texts.mapInArrow(_count_phrases(orders, _frequent_bits(frequent), known), COUNTS)
-        sums = counts.groupBy("lang", "words", "phrase").agg(F.min("hash").alias("hash"), F.sum("n").alias("a"))
-        counted = write_once(sums.where((F.col("a") >= at_least) | F.col("phrase").isNull()), "phrase-counts")
-        yield counted
-        frequent, known = counted.where(F.col("words") == last), last
+    tables, frequent = [], None
+    for written, hashed in (((), (1, 2)), ((1, 2), (3,)), (range(3, max(longest, 3) + 1), ())):
+        counts = texts.mapInArrow(_count_phrases(written, hashed, frequent, len(tables) + 1), COUNTS)
+        sums = counts.groupBy("lang", "words", "phrase", "hash").agg(F.sum("n").alias("a"))
+        tables.append(write_once(sums.where((F.col("a") >= at_least) | (F.col("words") == 0)), "phrase-counts"))
+        if hashed:
+            frequent = _frequent_bits(tables[-1].where(F.col("words").isin(*hashed) & F.col("lang").isNull()))
+    return [t.where(F.col("lang").isNotNull()).drop("hash") for t in tables[1:]]
 
 
 def _in_stream_order(counts: DataFrame, shorter: DataFrame, order: int) -> DataFrame:
@@ -260,13 +260,13 @@ def mine_collocations(
     Other columns are not read.
     """
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    tables = list(count_phrases(texts, longest, at_least))
-    totals = tables[0].where(F.col("phrase").isNull()).select("lang", F.col("a").alias("n"))
+    tables = count_phrases(texts, longest, at_least)
+    totals = tables[0].where("words = 0").select("lang", F.col("a").alias("n"))
     none = F.array().cast("array<bigint>")
     shorter = tables[0].where("words = 1").withColumns({"lefts": none, "rights": none})
     chosen = []
     for order in range(2, longest + 1):
-        counted = tables[(order - 2) // 2].where(F.col("words") == order).select("lang", "phrase", "a")
+        counted = tables[order > 2].where(F.col("words") == order).select("lang", "phrase", "a")
         phrases = write_once(_in_stream_order(counted, shorter, order), "phrase-parts")
         if order > 2:
             chosen[-1] = _outside_longer(chosen[-1], phrases, inside_share)

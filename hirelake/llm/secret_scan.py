@@ -17,6 +17,7 @@ from re import _parser as pattern_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.columns import let, sums_before
 from hirelake.llm.staging import small, write_once
 
 
@@ -150,28 +151,29 @@ def candidates(index: DataFrame, queries: dict[str, list[list[frozenset[str]]]])
 
 
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
-    """Spans of a rule's matches in code points, from the texts of and between the matches."""
+    """Spans of a rule's matches in code points, from the lengths of the matches and of the texts between them."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
-    # Where each match begins and ends follows from the lengths before it.
-    lengths = F.zip_with(
-        F.split(text, rule.pattern, -1), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("own"))
-    )
-
-    def span(secret: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice(lengths, 1, at), F.lit(0), lambda n, x: n + x["gap"] + x["own"])
-        this = F.element_at(lengths, at + 1)
-        start = before + this["gap"]
-        return F.struct(
-            start.alias("start"),
-            F.lit(order).alias("order"),
-            (start + this["own"]).alias("end"),
-            F.lit(rule.kind).alias("kind"),
-            F.length(secret).alias("n"),
-        )
-
-    return F.filter(F.transform(judged, span), lambda s: s["n"] >= rule.at_least)
+    parts = {"gaps": F.split(text, rule.pattern, -1), "own": matches, "judged": judged}
+    lengths = F.struct(*[F.transform(part, F.length).alias(name) for name, part in parts.items()])
+
+    def spans(found: Column) -> Column:
+        def span(before: Column, own: Column, i: Column) -> Column:
+            start = before + F.get(found["gaps"], i)
+            return F.struct(
+                start.alias("start"),
+                F.lit(order).alias("order"),
+                (start + own).alias("end"),
+                F.lit(rule.kind).alias("kind"),
+                F.get(found["judged"], i).alias("n"),
+            )
+
+        # The text after the last match has no match of its own.
+        steps = F.zip_with(found["gaps"], found["own"], lambda gap, own: gap + F.coalesce(own, F.lit(0)))
+        return let(sums_before(steps), lambda before: F.transform(found["own"], lambda own, i: span(F.get(before, i), own, i)))
+
+    return F.filter(let(lengths, spans), lambda s: s["n"] >= rule.at_least)
 
 
 def find_secrets(

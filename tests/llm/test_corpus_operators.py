@@ -6,14 +6,16 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import chat_format, embedding_dedup, exact_dedup, license_scan, mixing, ngram_join, packing
+from hirelake.llm import chat_format, columns, embedding_dedup, exact_dedup, license_scan, mixing, ngram_join, packing
 from hirelake.llm import secret_scan, sharding, toxicity
 
 DOCS = "doc_id bigint, text string, source string, id string, shard int"
@@ -239,6 +241,28 @@ def test_secrets_equal_plain_regular_expressions(spark):
         assert got[key] == [(a, b, kind) for a, _, b, kind in sorted(want)]
 
 
+def test_many_secrets_in_one_text(spark):
+    """The time taken must not grow with the square of a text's matches."""
+    # Made-up digests, as a checksum list has them.
+    lines = [f"é{i} {hashlib.sha256(str(i).encode()).hexdigest()} token=abcdef{i}" for i in range(20_000)]
+    text = "\n".join(lines)
+    table = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    began = time.monotonic()
+    spans = secret_scan.find_secrets(table).first()["spans"]
+    assert time.monotonic() - began < 60
+    want = [
+        (m.start(), m.end(), rule.kind) for rule in secret_scan.BASE_RULES for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.at_least
+    ]
+    assert [(s["start"], s["end"], s["kind"]) for s in spans] == sorted(want)
+
+
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 4096, 4097, 20_000])
+def test_running_sums(spark, size):
+    values = [random.Random(size).randrange(9) for _ in range(size)]
+    row = spark.createDataFrame([(values,)], "v array<int>").select(columns.sums_before(F.col("v"))).first()
+    assert row[0] == [0, *accumulate(values)][:size]
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("abcd") == [[frozenset({"abc", "bcd"})]]
     assert secret_scan.trigram_query("(abc|xyz)?[0-9]+") == []
