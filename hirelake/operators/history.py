@@ -53,15 +53,20 @@ def dedup_records(raw: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
-def current_postings(raw: DataFrame, landing: DataFrame) -> DataFrame:
+def current_postings(raw: DataFrame, landing: DataFrame, landed_before: str | None = None) -> DataFrame:
     """The latest scrape of every listing, as an upsert of all files would leave it.
 
+    With ``landed_before``, only files that landed before that time count.
+
     The winner has the greatest ``scraped_at`` (null loses), then the latest
     applied file, then the last row of that file. ``source_file`` is the file
     that first brought the winner's values; ``first_scraped_at`` the smallest
     scrape time of the listing.
     """
-    return _latest_scrapes(with_file_order(raw, landing))
+    rows = with_file_order(raw, landing)
+    if landed_before is not None:
+        rows = rows.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
+    return _latest_scrapes(rows)
 
 
 def _latest_scrapes(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import keys, text
 from hirelake.operators import conform, enrich, skills
+from hirelake.operators.rules import association_rules
 from hirelake.schema import LEVELS
 from hirelake.sources.tables import load_table
 
@@ -308,6 +309,16 @@ def skill_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def skill_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which skill postings ask for once they ask for others, over sets of any size.
+
+    Sets count from a twentieth of all postings on.
+    """
+    vocab = _vocabulary(spark, root)
+    mentioned = digested_staged(spark, root).select(conform.ROW_DIGEST, vocab.mentioned_skills("job_description").alias("skills"))
+    return association_rules(conform.distinct_rows(mentioned), "skills", percent=5)
+
+
 def skill_pair_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Postings mentioning two skills together, with the Jaccard overlap.
 

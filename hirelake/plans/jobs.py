@@ -277,8 +277,7 @@ def compact_partitions(
     which holds the table's files from then on. Rows of a
     partition are spread over ``ceil(bytes / target_bytes)`` writers by a
     salt, so a very large partition is still written in parallel. Each
-    partition is then switched to its new folder with ``SET LOCATION``: a
-    reader sees either the old or the new files of a partition, never both.
+    partition is then switched to its new folder.
     """
     df = spark.table(table)
     target = f"{work_dir}/{unique_name('compacted')}"
@@ -293,9 +292,5 @@ def compact_partitions(
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__slots"))
     out = salted.withColumn("__salt", salt).repartition(*PARTITION_COLUMNS, "__salt").drop("__slots", "__salt")
     catalog.append_parquet(out.select(*df.columns), target, PARTITION_COLUMNS, mode="errorifexists")
-    for r in per_part.select(*PARTITION_COLUMNS).collect():
-        spec = ", ".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS)
-        loc = f"{target}/" + "/".join(f"{c}={r[c]}" for c in PARTITION_COLUMNS)
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
-    spark.catalog.refreshTable(table)
+    catalog.switch_partitions(spark, table, target, [r.asDict() for r in per_part.select(*PARTITION_COLUMNS).collect()])
     return spark.table(table).select(*STAGED_COLUMNS)

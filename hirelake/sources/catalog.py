@@ -104,6 +104,21 @@ def remove_from_partition(table: str, rows: Column, partition: Mapping[str, int]
     replace_partition(spark.read.schema(content.schema).parquet(aside), table, partition)
 
 
+def switch_partitions(spark: SparkSession, table: str, folder: str, partitions: Sequence[Mapping[str, int | str]]) -> None:
+    """Make the files that were written below ``folder`` the only ones of ``partitions``.
+
+    Each partition is switched as a whole: a reader sees its old files or its
+    new ones, never both. Values are plain numbers or dates. Old files are left
+    to the owner's clean-up.
+    """
+    for values in partitions:
+        spec = ", ".join(f"`{c}` = '{v}'" for c, v in values.items())
+        place = f"{folder}/" + "/".join(f"{c}={v}" for c, v in values.items())
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{place}'")
+        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{place}'")
+    spark.catalog.refreshTable(table)
+
+
 def replace_table(df: DataFrame, table: str, root: str) -> DataFrame:
     """Make the rows of ``df`` the only ones of an unpartitioned table and return the table.
 
