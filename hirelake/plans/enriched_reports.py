@@ -309,6 +309,31 @@ def skill_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def title_salary_premium(spark: SparkSession, root: str) -> DataFrame:
+    """What naming a seniority level in a title adds to the median salary of the same title without one.
+
+    Tasks count distinct salaries, of which there are few, so the medians are
+    exact and a common title stays small.
+    """
+    unlevelled = keys.normalized_title(F.regexp_replace("job_title", text.LEVEL_PATTERN + r"\.?", ""))
+    offers = enriched_postings(spark, root).where(F.col("avg_salary").isNotNull()).select(
+        F.regexp_replace(unlevelled, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("base_title"),
+        text.level_keyword("job_title").alias("title_level"),
+        "avg_salary",
+    )
+    medians = offers.where(F.col("base_title") != "").groupBy("base_title", "title_level").agg(
+        F.count(F.lit(1)).alias("n_with"), F.percentile("avg_salary", F.lit(0.5)).alias("median_with")
+    )
+    plain = medians.where(F.col("title_level").isNull()).select(
+        "base_title", F.col("n_with").alias("n_without"), F.col("median_with").alias("median_without")
+    )
+    return (
+        medians.where(F.col("title_level").isNotNull())
+        .join(plain, "base_title")
+        .withColumn("premium", F.col("median_with") - F.col("median_without"))
+    )
+
+
 def skill_association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which skill postings ask for once they ask for others, over sets of any size.
 

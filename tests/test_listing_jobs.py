@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import uuid
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -16,7 +17,7 @@ from hirelake.operators import history
 from hirelake.operators.changes import table_changes
 from hirelake.operators.rules import association_rules
 from hirelake.plans import enriched_reports, jobs, listings, upkeep
-from hirelake.schema import PARTITION_COLUMNS, STAGED_SCHEMA
+from hirelake.schema import LEVEL_LABELS, PARTITION_COLUMNS, STAGED_SCHEMA
 from hirelake.sources import catalog
 from hirelake.sources.tables import load_table
 
@@ -135,6 +136,22 @@ def test_rules_equal_counted_subsets(spark, total, percent, at_least):
     assert len(got) == len(want)
 
 
+def test_salary_premium_of_levels_in_titles(spark, root):
+    level = re.compile(rf"\b({'|'.join(LEVEL_LABELS)})\b\.?", re.IGNORECASE)
+    groups = defaultdict(list)
+    for r in enriched_reports.enriched_postings(spark, root).select("job_title", "avg_salary").collect():
+        if r["job_title"] is not None and r["avg_salary"] is not None:
+            found = level.search(r["job_title"])
+            base = re.sub(r"^[\W_]+|[\W_]+$", "", " ".join(level.sub("", r["job_title"]).lower().split()))
+            groups[base, found and LEVEL_LABELS[found[1].lower()]].append(r["avg_salary"])
+    want = []
+    for (base, named), paid in groups.items():
+        if base and named and (plain := groups.get((base, None))):
+            want.append((base, named, len(paid), median(paid), len(plain), median(plain), median(paid) - median(plain)))
+    assert sorted(map(tuple, enriched_reports.title_salary_premium(spark, root).collect())) == sorted(want)
+    assert want
+
+
 def _expected_months(spark, root):
     groups = defaultdict(list)
     for r in enriched_reports.enriched_postings(spark, root).select("scraped_at", "job_level", "listing_id", "avg_salary").collect():
