@@ -111,11 +111,15 @@ def switch_partitions(spark: SparkSession, table: str, folder: str, partitions:
     new ones, never both. Values are plain numbers or dates. Old files are left
     to the owner's clean-up.
     """
+    name = _quote(table)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for values in partitions:
         spec = ", ".join(f"`{c}` = '{v}'" for c, v in values.items())
-        place = f"{folder}/" + "/".join(f"{c}={v}" for c, v in values.items())
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{place}'")
-        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{place}'")
+        part = "/".join(f"{c}={v}" for c, v in values.items())
+        if part in known:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}/{part}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec}) LOCATION '{folder}/{part}'")
     spark.catalog.refreshTable(table)
 
 
