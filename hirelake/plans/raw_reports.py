@@ -225,18 +225,25 @@ def company_profile_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_rank_in_sector(spark: SparkSession, root: str) -> DataFrame:
-    """Companies ranked by distinct listings within each sector."""
+    """Companies ranked by distinct listings within each sector.
+
+    Only the distinct numbers of listings are put in order, of which a sector
+    has few however many companies it holds.
+    """
     df = _with_company(_raw(spark, root))
     per_company = df.groupBy("sector", "company").agg(F.count_distinct("listing_id").alias("n_listings"))
     per_sector = df.groupBy("sector").agg(F.count_distinct("listing_id").alias("__sector_listings"))
     joined = per_company.join(per_sector, per_company["sector"].eqNullSafe(per_sector["sector"]))
     joined = joined.select(per_company["sector"], "company", "n_listings", "__sector_listings")
-    w = Window.partitionBy("sector").orderBy(F.col("n_listings").desc())
-    return joined.select(
+    sizes = per_company.select(F.col("sector").alias("__sector"), F.col("n_listings").alias("__size")).distinct()
+    w = Window.partitionBy("__sector").orderBy(F.col("__size").desc())
+    ranks = sizes.withColumn("sector_rank", F.dense_rank().over(w).cast("int"))
+    same = F.col("sector").eqNullSafe(F.col("__sector")) & (F.col("n_listings") == F.col("__size"))
+    return joined.join(ranks, same).select(
         "sector",
         "company",
         "n_listings",
-        F.dense_rank().over(w).cast("int").alias("sector_rank"),
+        "sector_rank",
         (F.col("n_listings") / F.col("__sector_listings")).cast("double").alias("share"),
     )
 
