@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -70,3 +70,21 @@ def test_lifetime_of_listings(spark, root, raw):
         r = got[key]
         assert (r["n_rows"], r["n_scrapes"], r["n_files"]) == (len(own), len(times), len({o["source_file"] for o in own}))
         assert (r["first_scraped_at"], r["last_scraped_at"]) == (min(times, default=None), max(times, default=None))
+
+
+def test_files_delivered_again(spark, root, raw):
+    landed = {r["file_path"]: r["landed_at"] for r in load_table(spark, root, "landing_files").collect()}
+    contents = defaultdict(Counter)
+    for r in raw:
+        contents[r["source_file"]][_record(r)] += 1
+    same = defaultdict(list)
+    for path in sorted(contents, key=lambda f: (landed[f], f)):
+        same[frozenset(contents[path].items())].append(path)
+    want = {
+        (path, files[0], contents[path].total(), (landed[path] - landed[files[0]]).total_seconds() / 3600)
+        for files in same.values()
+        for path in files[1:]
+    }
+    got = [tuple(r) for r in raw_reports.redelivered_files(spark, root).collect()]
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in want)
+    assert {r[0]: r[3] for r in got} == pytest.approx({r[0]: r[3] for r in want})
