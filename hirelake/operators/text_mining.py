@@ -162,9 +162,10 @@ def _seeded_hash(seed: int) -> Callable[[Column], Column]:
     return lambda x: F.xxhash64(x, F.lit(seed))
 
 
-def minhash_signature(shingles: Column, n_hashes: int) -> Column:
+def minhash_signature(shingles: Column, n_hashes: int, first_seed: int = 0) -> Column:
     """MinHash signature: for each seed, the smallest seeded hash of the set."""
-    return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(s))) for s in range(n_hashes)])
+    seeds = range(first_seed, first_seed + n_hashes)
+    return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(s))) for s in seeds])
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions import text
-from hirelake.operators import history, text_mining
+from hirelake.functions import keys, text
+from hirelake.operators import history, reposts, text_mining
 from hirelake.plans.enriched_reports import STAGED_DESCRIPTION, distinct_staged, enriched_postings
 from hirelake.sources.tables import load_table
 from hirelake.sources.workspace import shared_root
@@ -61,3 +61,26 @@ def near_duplicate_postings(spark: SparkSession, root: str, threshold: float = 0
     return pairs.select("listing_id_a", "listing_id_b", F.col("similarity").alias("est_similarity")).withColumnsRenamed(
         {"listing_id_a": "listing_a", "listing_id_b": "listing_b"}
     )
+
+
+def company_reposting_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: current listings, those that repost an earlier text, and their share.
+
+    The earlier listing may be any company's. A listing without a company has no
+    row, but others can repost it.
+    """
+    shared_root(spark)
+    current = history.current_postings(
+        load_table(spark, root, "raw_postings"), load_table(spark, root, "landing_files")
+    ).select("listing_id", "first_scraped_at", keys.company().alias("company"), "job_description")
+    current = current.checkpoint()
+    copies = reposts.later_copies(current, "listing_id", "job_description", order=["first_scraped_at"])
+    flagged = current.select("listing_id", "company").join(
+        copies.withColumn("reposted", F.lit(True)), "listing_id", "left"
+    )
+    counts = (
+        flagged.where(F.col("company").isNotNull())
+        .groupBy("company")
+        .agg(F.count("listing_id").alias("n_listings"), F.count("reposted").alias("n_reposts"))
+    )
+    return counts.withColumn("share", F.col("n_reposts") / F.col("n_listings"))
