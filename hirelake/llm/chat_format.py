@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.columns import sums_before
+
 OPEN, AFTER_ROLE, CLOSE = "### ", ": ", "\n</turn>\n"
 MARKER = "(?:### |</turn>)"
 
@@ -56,8 +58,7 @@ def parse(rows: DataFrame, formatted: str, turns: str) -> DataFrame:
         inside = F.element_at(F.split(body, r"\n(?<!\\)</turn>|(?<!\\)</turn>", 2), 1)
         return F.struct(role.alias("role"), inside.alias("inside"), F.length(block).alias("size"))
 
-    def place(part: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice("__sizes", 1, at), F.lit(0), lambda n, size: n + size + len(OPEN))
+    def place(part: Column, before: Column) -> Column:
         return F.struct(
             F.url_decode(part["role"]).alias("role"),
             unescape(part["inside"]).alias("text"),
@@ -68,9 +69,9 @@ def parse(rows: DataFrame, formatted: str, turns: str) -> DataFrame:
     return (
         rows.withColumn("__blocks", F.split(formatted, rf"(?<!\\){OPEN}", -1))
         .withColumn("__parts", F.transform(F.slice(blocks, 2, F.greatest(F.size(blocks) - 1, F.lit(0))), cut))
-        .withColumn("__sizes", F.col("__parts.size"))
-        .withColumn(turns, F.transform("__parts", place))
-        .drop("__blocks", "__parts", "__sizes")
+        .withColumn("__before", sums_before(F.transform("__parts", lambda part: part["size"] + len(OPEN))))
+        .withColumn(turns, F.zip_with("__parts", "__before", place))
+        .drop("__blocks", "__parts", "__before")
     )
 
 

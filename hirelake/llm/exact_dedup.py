@@ -18,12 +18,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.staging import without_ids, write_once
+from hirelake.llm.staging import BROADCAST_ROWS, small, write_once
 
 SHARD_KEYS = 4096
+#: Stands for the id of groups whose ids are all null; any real id is larger.
+NO_ID = -(2**63)
 INDEX_SCHEMA = "shard bigint, level_sizes array<bigint>, occupied binary, digests binary, winners binary, members binary"
 
 
@@ -112,15 +114,18 @@ def _merge_shard(index: pd.DataFrame, arrivals: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and 32-byte SHA-256 ``digest`` of every row's whole text; null counts as empty."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    return docs.select(F.col(id_col).alias("id"), _digest(text_col).alias("digest"))
 
 
 def digest_groups(digests: DataFrame) -> DataFrame:
-    """One row per distinct digest: the largest id and the number of rows."""
-    return digests.groupBy("digest").agg(F.max("id").alias("winner"), F.count(F.lit(1)).alias("members"))
+    """One row per distinct digest: the largest id, or ``NO_ID``, and the number of rows."""
+    return digests.groupBy("digest").agg(F.coalesce(F.max("id"), F.lit(NO_ID)).alias("winner"), F.count(F.lit(1)).alias("members"))
 
 
 def _sharded(shards: int) -> Callable[[DataFrame], DataFrame]:
@@ -158,8 +163,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     middle = 0 if ends["lo"] is None else (ends["lo"] + ends["hi"]) // 2
     is_history = F.coalesce(F.col("id") <= F.lit(middle), F.lit(True))
     history = write_once(digest_groups(digests.where(is_history)), "digest-history")
-    shards = 1 + history.count() // SHARD_KEYS
-    groups = merge_groups(build_index(history, shards), digest_groups(digests.where(~is_history)), shards)
+    arrivals = write_once(digest_groups(digests.where(~is_history)), "digest-arrivals")
+    # Uneven ids can leave either side nearly empty, so both decide on the shards.
+    shards = 1 + (history.count() + arrivals.count()) // SHARD_KEYS
+    groups = merge_groups(build_index(history, shards), arrivals, shards)
+    groups = groups.withColumn("winner", F.nullif("winner", F.lit(NO_ID)))
     return digests.join(groups, "digest").select(
         "id",
         "digest",
@@ -170,6 +178,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of identical texts, all columns unchanged."""
-    repeats = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select("id")
-    return without_ids(docs, id_col, write_once(repeats, "repeats"))
+    """``docs`` with one row of each group of identical texts, all columns unchanged.
+
+    Rows are told apart by id and text: another text under the id of a dropped
+    copy stays. Where the id that stays repeats with its text, any one of these
+    rows stays. Null texts equal empty ones, and an empty table gives no rows.
+    """
+    rows = exact_duplicates(docs, id_col, text_col).groupBy("id", "digest")
+    rows = rows.agg(F.max("kept").alias("__kept"), F.count(F.lit(1)).alias("__rows")).where("NOT __kept OR __rows > 1")
+    touched = write_once(rows.withColumnsRenamed({"id": "__id", "digest": "__digest"}).drop("__rows"), "repeats")
+    same = docs[id_col].eqNullSafe(F.col("__id")) & (_digest(text_col) == F.col("__digest"))
+    # A digest takes as much room as four ids.
+    single = docs.join(small(touched, BROADCAST_ROWS // 4), same, "left_anti")
+    again = touched.where("__kept")
+    if again.isEmpty():
+        return single
+    repeated = docs.join(small(again, BROADCAST_ROWS // 4), same, "left_semi").withColumn("__text", _digest(text_col))
+    return single.unionByName(repeated.dropDuplicates([id_col, "__text"]).drop("__text"))

@@ -93,6 +93,24 @@ def test_exact_duplicates_with_repeated_ids(spark):
     assert got == [(1, 2, True), (1, 2, True), (2, 1, True)]
 
 
+def test_dropping_copies_tells_rows_apart_by_id_and_text(spark):
+    rows = [(1, "x"), (3, "x"), (1, "only here"), (3, "x"), (None, "x"), (None, "y"), (-(2**40), None), (5, "")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = exact_dedup.drop_exact_duplicates(table).collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, "x"), (1, "only here"), (None, "y"), (5, "")])
+
+
+def test_copies_found_when_one_old_id_stands_alone(spark, monkeypatch):
+    """All texts but one arrive after the history; shards must hold few of them."""
+    sizes = []
+    build = exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "SHARD_KEYS", 16)
+    monkeypatch.setattr(exact_dedup, "build_index", lambda groups, shards: sizes.append(shards) or build(groups, shards))
+    table = spark.range(1000).selectExpr("IF(id = 0, -1000000, id) AS doc_id", "string(id % 400) AS text")
+    found = exact_dedup.exact_duplicates(table)
+    assert found.where("kept").count() == 400 and sizes == [1 + 401 // 16]
+
+
 def _shingles(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words)} if 0 < len(words) < 5 else {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
@@ -219,6 +237,25 @@ def test_conversations_can_be_read_back(spark):
         assert [(t["role"], t["text"]) for t in got[conv]["turns"]] == want
     assert "\\" not in got[3]["formatted"]
     assert chat_format.format_conversations(table.limit(0)).count() == 0
+    for row in chat_format.conversation_digests(table).collect():
+        turns = [(role or "", text or "") for c, _, role, text in rows if c == row["conv_id"]]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert row["n_turns"] == len(turns) and row["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
+        assert row["loss_chars"] == len(loss) and row["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
+        assert row["formatted_chars"] == len(got[row["conv_id"]]["formatted"])
+
+
+def test_a_very_long_conversation(spark):
+    """Made-up turns; each is found at its place in the output, in reasonable time."""
+    table = spark.range(20_000).selectExpr("1 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "concat('é### ', id) AS text")
+    began = time.monotonic()
+    row = chat_format.format_conversations(table).first()
+    assert time.monotonic() - began < 60
+    assert [t["text"] for t in row["turns"]] == [f"é### {i}" for i in range(20_000)]
+    assert all(row["formatted"][t["start"] :][: t["length"]] == f"é\\### {i}" for i, t in enumerate(row["turns"][:500]))
+    last = row["turns"][-1]
+    assert row["formatted"][last["start"] :][: last["length"]] == "é\\### 19999"
 
 
 #: Made-up credentials.
