@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import keys, text
 from hirelake.operators import conform, enrich, history
+from hirelake.operators.drift import value_drift
 from hirelake.schema import POSTING_FIELDS
 from hirelake.sources.tables import load_table
 
@@ -92,6 +93,18 @@ def column_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def field_drift_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """How far each posting field's values in a month differ from the month before.
+
+    A broken or changed scraper shows as a jump. Every distinct record counts
+    once, in the month in which its first file landed.
+    """
+    landing = _landing(spark, root)
+    files = landing.select(F.col("file_path").alias("source_file"), keys.month_of("landed_at").alias("month"))
+    records = history.dedup_records(_raw(spark, root), landing).join(files, "source_file")
+    return value_drift(records, "month", POSTING_FIELDS).withColumnRenamed("previous", "previous_month")
+
+
 def salary_class(estimate: str = "salary_estimate") -> F.Column:
     """How an estimate parses: missing, blank, sentinel, hourly, range, single, unparsable."""
     c = F.col(estimate)
