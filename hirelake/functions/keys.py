@@ -60,3 +60,8 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end`` as double."""
     return (micros(end) - micros(start)).cast("double") / F.lit(8.64e10)
+
+
+def order_free_sum(hashes: Column | str) -> Column:
+    """Exact sum of 64-bit hashes: equal for equal collections, in whatever order they come."""
+    return F.sum(_as_col(hashes).cast("decimal(38,0)")).cast("decimal(38,0)")

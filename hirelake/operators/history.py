@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.keys import hours_between
+from hirelake.functions.keys import hours_between, order_free_sum
 from hirelake.schema import POSTING_FIELDS
 
 RECORD_COLUMNS = ["listing_id", "scraped_at"] + POSTING_FIELDS
@@ -160,13 +160,14 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
 
     Each row is hashed twice (independent seeds) over all columns but the
     file name; summing the hashes as decimals gives a multiset fingerprint
-    that repeats a file's content exactly when the content repeats.
+    that repeats a file's content exactly when the content repeats. Spark's
+    hash passes over nulls, so which values are null is hashed beside them.
     """
-    cols = [F.col(c) for c in RECORD_COLUMNS]
-    h1 = F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")
+    cols = [F.col(c) for c in RECORD_COLUMNS] + [F.col(c).isNull() for c in RECORD_COLUMNS]
     return raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(h1).alias("__h1"), F.sum(h2).alias("__h2")
+        F.count(F.lit(1)).alias("n_rows"),
+        order_free_sum(F.xxhash64(F.lit(1), *cols)).alias("__h1"),
+        order_free_sum(F.xxhash64(F.lit(2), *cols)).alias("__h2"),
     )
 
 

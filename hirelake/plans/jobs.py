@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import keys
@@ -44,8 +44,8 @@ STAGE_MAPPING = (
 )
 
 
-def conform_staged(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Stamp the load date and conform names and types of landed rows."""
+def conform_staged(raw: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
+    """Stamp the load date (one for all rows, or a column) and conform names and types of landed rows."""
     return conform.apply_mapping(conform.stamp_load_date(raw, as_of), STAGE_MAPPING)
 
 

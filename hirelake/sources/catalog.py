@@ -123,6 +123,36 @@ def switch_partitions(spark: SparkSession, table: str, folder: str, partitions:
     spark.catalog.refreshTable(table)
 
 
+def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """The partitions of ``table`` that the catalog knows; values are plain numbers or dates."""
+    shown = spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()
+    return [dict(part.split("=", 1) for part in r[0].split("/")) for r in shown]
+
+
+def drop_partitions(spark: SparkSession, table: str, gone: Sequence[Mapping[str, int | str]]) -> None:
+    """Take whole partitions out of ``table``; their files are left to the owner's clean-up."""
+    for values in gone:
+        spec = ", ".join(f"`{c}` = '{v}'" for c, v in values.items())
+        spark.sql(f"ALTER TABLE {_quote(table)} DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(table)
+
+
+def replace_partitioned(df: DataFrame, table: str, root: str, partition_by: Sequence[str]) -> None:
+    """Make the rows of ``df`` the only ones of a partitioned table.
+
+    They are written to a new folder below ``root``; then the table's partitions
+    are switched to it one by one, and those without rows are dropped.
+    """
+    spark = df.sparkSession
+    folder = f"{root}/{unique_name('version')}"
+    append_parquet(df, folder, partition_by, mode="errorifexists")
+    publish_table(spark, table, folder, df.schema, partition_by)
+    written = spark.read.schema(df.schema).parquet(folder).select(*partition_by).distinct().collect()
+    fresh = [{c: str(r[c]) for c in partition_by} for r in written]
+    switch_partitions(spark, table, folder, fresh)
+    drop_partitions(spark, table, [p for p in partitions(spark, table) if p not in fresh])
+
+
 def replace_table(df: DataFrame, table: str, root: str) -> DataFrame:
     """Make the rows of ``df`` the only ones of an unpartitioned table and return the table.
 
