@@ -36,6 +36,8 @@ from hirelake.operators.graph import connected_components
 
 #: Shingles that one task holds while it looks for those that sets share.
 BUCKET_SHINGLES = 2_000_000
+#: Shingles from which the blocks that are ready leave a task.
+SENT_TOGETHER = 250_000
 #: Frequent shingles are spread over this many groups per bucket.
 SPREAD = 16
 #: Every STRIDE-th segment is also indexed with one shingle left out.
@@ -116,27 +118,37 @@ def _deal_shingles(width: int, buckets: int) -> Callable[[Iterator[pa.RecordBatc
     """
 
     def flush(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], number: int) -> Iterator[pa.RecordBatch]:
-        sizes, keys = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-        lengths, hashes = sizes.copy(), np.concatenate([p[2] for p in parts])
+        # A task holds many shingles here, so arrays are narrow and go as soon as they are used.
+        sizes, keys, hashes = (np.concatenate(part) for part in zip(*parts))
+        parts.clear()
         fresh = np.zeros(len(keys), bool)
         fresh[np.unique(keys, return_index=True)[1]] = True
-        hashes = hashes[np.repeat(fresh, lengths)]
-        keys, sizes = np.repeat(keys[fresh], lengths[fresh]), np.repeat(sizes[fresh], lengths[fresh])
+        hashes = hashes[np.repeat(fresh, sizes)]
+        keys, sizes = keys[fresh], sizes[fresh]
         order = np.argsort(hashes)
         ordered = hashes[order]
-        first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        held_by = np.diff(np.append(np.flatnonzero(first), len(ordered)))
-        counts = np.empty(len(hashes), np.int64)
+        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        held_by = np.diff(np.append(first, len(ordered))).astype(np.int32)
+        marks = ordered[first[held_by > 1]]
+        del ordered, first
+        counts = np.zeros(len(hashes) + len(marks), np.int32)
         counts[order] = np.repeat(held_by, held_by)
-        marks = ordered[first][held_by > 1]
-        keys, sizes = np.append(keys, np.zeros(len(marks), np.int64)), np.append(sizes, np.zeros(len(marks), np.int64))
-        hashes, counts = np.append(hashes, marks), np.append(counts, np.zeros(len(marks), np.int64))
-        bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-        rows = [
-            _block(route // 2, route % 2 * (1 + number % SPREAD), keys[at], sizes[at], hashes[at] & np.uint64(0xFFFFFFFF), counts[at])
-            for route, at in _slices(bucket * 2 + (counts > 1))
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_SCHEMA)
+        del order, held_by
+        # Marks belong to one more set, whose key and size are 0.
+        owner = np.repeat(np.arange(len(keys) + 1, dtype=np.int32), np.append(sizes, len(marks)))
+        keys, sizes, hashes = np.append(keys, 0), np.append(sizes, 0), np.append(hashes, marks)
+        route = ((hashes >> np.uint64(32)) % np.uint64(buckets)).view(np.int64) * 2 + (counts > 1)
+        hashes = hashes.astype(np.uint32)
+        rows, waiting = [], 0
+        for way, at in _slices(route):
+            owners = owner[at]
+            rows.append(_block(way // 2, way % 2 * (1 + number % SPREAD), keys[owners], sizes[owners], hashes[at], counts[at]))
+            waiting += len(at)
+            if waiting >= SENT_TOGETHER:
+                yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_SCHEMA)
+                rows, waiting = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=_BLOCK_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task that runs again must send every block where it went before.
