@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -113,3 +115,17 @@ def test_extend_history_small_rows(spark):
         (5, 2, "L", 3, 5, False),
         (5, 3, "M", 5, None, True),
     ]
+
+
+def test_files_differ_when_a_value_stands_in_another_column(spark):
+    # Postings made up for the test.
+    values = [("a.csv", "Austin", None), ("b.csv", None, "Austin"), ("c.csv", "Austin", None), ("d.csv", "Austin", "")]
+    raw = spark.createDataFrame(values, "source_file string, location string, headquarters string")
+    for name in history.RECORD_COLUMNS:
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast("string"))
+    landing = spark.createDataFrame(
+        [(v[0], dt.datetime(2024, 1, day)) for day, v in enumerate(values, start=1)], "file_path string, landed_at timestamp_ntz"
+    )
+    found = history.redelivered(raw, landing).select("file_path", "original_path", "delay_hours").collect()
+    assert [tuple(r) for r in found] == [("c.csv", "a.csv", 48.0)]
