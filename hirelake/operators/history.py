@@ -71,6 +71,11 @@ def current_postings(raw: DataFrame, landing: DataFrame, landed_before: str | No
 
 def _latest_scrapes(df: DataFrame) -> DataFrame:
     """The winning row of each listing among rows of :func:`with_file_order`."""
+    return winning_records(distinct_records(df))
+
+
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per distinct record: the file that first brought it, and ``__key``, its latest place in load order."""
     win_key = F.struct(
         F.col("scraped_at").isNotNull().alias("has_ts"),
         F.col("scraped_at").alias("ts"),
@@ -79,12 +84,16 @@ def _latest_scrapes(df: DataFrame) -> DataFrame:
         F.col("__part").alias("part"),
         F.col("__row").alias("row"),
     )
-    versions = df.groupBy(*RECORD_COLUMNS).agg(
+    return df.groupBy(*RECORD_COLUMNS).agg(
         F.max(win_key).alias("__key"),
         F.min_by("source_file", _file_rank()).alias("source_file"),
     )
+
+
+def winning_records(records: DataFrame) -> DataFrame:
+    """The record of each listing with the greatest ``__key``, and the listing's first scrape time."""
     payload = F.struct(*[F.col(c) for c in POSTING_FIELDS + ["scraped_at", "source_file"]])
-    best = versions.groupBy("listing_id").agg(
+    best = records.groupBy("listing_id").agg(
         F.max_by(payload, F.col("__key")).alias("__w"),
         F.min("scraped_at").alias("first_scraped_at"),
     )
