@@ -274,23 +274,31 @@ def compact_partitions(
     """Rewrite each partition of a partitioned table into fewer, larger files.
 
     All partitions are rewritten by one job into a new folder below ``work_dir``,
-    which holds the table's files from then on. Rows of a
-    partition are spread over ``ceil(bytes / target_bytes)`` writers by a
-    salt, so a very large partition is still written in parallel. Each
-    partition is then switched to its new folder.
+    which holds the table's files from then on. A partition's rows are dealt to
+    ``ceil(bytes / target_bytes)`` tasks, which write a file each, so no task
+    takes more than its share of a very large partition. Each partition is then
+    switched to its new folder.
     """
     df = spark.table(table)
     target = f"{work_dir}/{unique_name('compacted')}"
     sized = df.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
     per_file = sized.groupBy(*PARTITION_COLUMNS, "f").agg(F.max("s").alias("s"))
-    per_part = per_file.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes"))
-    slots = per_part.select(
-        *PARTITION_COLUMNS,
-        F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("__slots"),
-    )
-    salted = df.join(slots, PARTITION_COLUMNS)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__slots"))
-    out = salted.withColumn("__salt", salt).repartition(*PARTITION_COLUMNS, "__salt").drop("__slots", "__salt")
+    sizes = per_file.groupBy(*PARTITION_COLUMNS).agg(F.sum("s").alias("bytes")).collect()
+    partitions, tasks = [], []
+    n_tasks = 0
+    for *values, size in sizes:
+        n = max(1, -(-size // target_bytes))
+        partitions.append(dict(zip(PARTITION_COLUMNS, values)))
+        tasks.append((*values, n_tasks, n))
+        n_tasks += n
+    if not partitions:
+        return df.select(*STAGED_COLUMNS)
+    # One row per partition, so the rows find their tasks without a shuffle.
+    slots = spark.createDataFrame(tasks, "year int, month int, day int, __first int, __slots int")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = df.select("*", F.xxhash64(place).alias("__place")).join(F.broadcast(slots), PARTITION_COLUMNS)
+    task = F.col("__first") + F.pmod("__place", "__slots")
+    out = placed.repartitionById(n_tasks, task.cast("int"))
     catalog.append_parquet(out.select(*df.columns), target, PARTITION_COLUMNS, mode="errorifexists")
-    catalog.switch_partitions(spark, table, target, [r.asDict() for r in per_part.select(*PARTITION_COLUMNS).collect()])
+    catalog.switch_partitions(spark, table, target, partitions)
     return spark.table(table).select(*STAGED_COLUMNS)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import conform
 from hirelake.plans import jobs
-from hirelake.sources import csv
+from hirelake.schema import PARTITION_COLUMNS, STAGED_SCHEMA
+from hirelake.sources import catalog, csv
 from hirelake.streaming import ingest
 
 
@@ -120,3 +121,15 @@ def test_distinct_rows_tell_null_from_empty(spark):
     df = spark.createDataFrame(rows, "x string, y string")
     got = conform.distinct_rows(conform.with_row_digest(df)).collect()
     assert len(got) == len(set(rows)) and {tuple(r) for r in got} == set(rows)
+
+
+def test_compaction_deals_equal_rows_of_a_partition_to_several_files(spark, tmp_path):
+    # Postings made up for the test; all are alike.
+    table = f"t{uuid.uuid4().hex[:8]}.staged"
+    catalog.publish_table(spark, table, str(tmp_path / "staged"), STAGED_SCHEMA, PARTITION_COLUMNS)
+    rows = conform.stamp_load_date(spark.range(4000).select(F.lit(7).cast("long").alias("listing_id")), "2024-01-01")
+    catalog.append_rows(rows, table)
+    size = sum(f.stat().st_size for f in (tmp_path / "staged").rglob("*.parquet"))
+    assert days(jobs.compact_partitions(spark, table, str(tmp_path / "compacted"), target_bytes=size // 3)) == {"2024-01-01": 4000}
+    files = spark.table(table).groupBy(F.col("_metadata.file_path")).count().collect()
+    assert len(files) == 4 and max(r["count"] for r in files) < 1200
