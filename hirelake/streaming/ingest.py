@@ -29,6 +29,7 @@ from hirelake.plans.jobs import conform_staged
 from hirelake.schema import EXPECTED_HEADER, LOAD_ID, PARTITION_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
 from hirelake.sources import catalog
 from hirelake.sources.csv import CSV_DIALECT, _qualified_root, _relative, cell_names, column_name, landed_file_headers
+from hirelake.streaming.batches import batch_limit
 
 
 def _mapped_schema(expected: Sequence[str]) -> T.StructType:
@@ -73,7 +74,7 @@ def name_cells(df: DataFrame, root: str, expected: Sequence[str] = EXPECTED_HEAD
     return df.mapInPandas(remap, out_schema)
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed CSV files as a stream of named string columns, oldest files first."""
     widest = landed_file_headers(spark, landing_dir).agg(F.max(F.size("names"))).first()[0] or 0
     width = max(widest, len(EXPECTED_HEADER)) + 1
@@ -83,7 +84,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
         .options(header=False, **CSV_DIALECT)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .csv(landing_dir)
     )
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -115,7 +116,7 @@ def stage_new_files(
     table: str,
     checkpoint: str,
     as_of: dt.date | str | None = None,
-    files_per_batch: int = 100,
+    files_per_batch: int | None = None,
     quarantine: DataFrame | None = None,
 ) -> DataFrame:
     """Append every landed file that no earlier run committed to the staged table.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import conform
 from hirelake.plans import jobs
-from hirelake.schema import PARTITION_COLUMNS, STAGED_SCHEMA
+from hirelake.schema import LOAD_ID, PARTITION_COLUMNS, STAGED_SCHEMA
 from hirelake.sources import catalog, csv
 from hirelake.streaming import ingest
 
@@ -133,3 +133,12 @@ def test_compaction_deals_equal_rows_of_a_partition_to_several_files(spark, tmp_
     assert days(jobs.compact_partitions(spark, table, str(tmp_path / "compacted"), target_bytes=size // 3)) == {"2024-01-01": 4000}
     files = spark.table(table).groupBy(F.col("_metadata.file_path")).count().collect()
     assert len(files) == 4 and max(r["count"] for r in files) < 1200
+
+
+def test_many_small_files_are_staged_in_one_batch(spark, tmp_path):
+    # Postings made up for the test.
+    landing_dir, table = tmp_path / "landing", f"t{uuid.uuid4().hex[:8]}.staged"
+    for i in range(101):
+        write(landing_dir, f"{i}.csv", "listing id,job title", f"{i},Analyst")
+    assert days(stage_incrementally(spark, tmp_path, landing_dir, table)) == {"2024-01-01": 101}
+    assert spark.table(table).select(LOAD_ID).distinct().count() == 1
