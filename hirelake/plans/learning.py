@@ -159,9 +159,10 @@ def level_classifier(spark: SparkSession, root: str, seed: int = 7, reg: float =
     return _predicted_levels(fitted.model, features)
 
 
-def salary_features(df: DataFrame) -> DataFrame:
-    """Token arrays for the salary model: company fields, place, level and text."""
+def salary_features(df: DataFrame, *others: Column) -> DataFrame:
+    """Token arrays for the salary model: company fields, place, level and text; and ``others`` as they are."""
     return df.select(
+        *others,
         "listing_id",
         "job_level",
         _category_tokens(
@@ -186,9 +187,6 @@ def salary_features(df: DataFrame) -> DataFrame:
 def _salary_pipeline(reg: float) -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="cat_tokens", outputCol="cat_tf", numFeatures=1 << 12, binary=True),
-            HashingTF(inputCol="title_tokens", outputCol="title_tf", numFeatures=1 << 11, binary=True),
-            HashingTF(inputCol="desc_tokens", outputCol="desc_raw", numFeatures=1 << 13),
             IDF(inputCol="desc_raw", outputCol="desc_tf", minDocFreq=2),
             VectorAssembler(inputCols=["cat_tf", "title_tf", "desc_tf"], outputCol="features"),
             LinearRegression(labelCol="log_target", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=60),
@@ -197,16 +195,30 @@ def _salary_pipeline(reg: float) -> Pipeline:
 
 
 def _salary_inputs(spark: SparkSession, root: str) -> DataFrame:
-    current = current_enriched(spark, root)
+    """Hashed features and target of every listing, written once for all fits and scores."""
     hourly = F.lower(F.col("salary_estimate")).contains("per hour")
     target = F.when((F.col("avg_salary") > 0) & ~F.coalesce(hourly, F.lit(False)), F.col("avg_salary"))
-    return salary_features(current).join(current.select("listing_id", target.alias(SALARY_TARGET)), "listing_id")
+    tokens = salary_features(current_enriched(spark, root), target.alias(SALARY_TARGET))
+    hashed = PipelineModel(
+        [
+            HashingTF(inputCol="cat_tokens", outputCol="cat_tf", numFeatures=1 << 12, binary=True),
+            HashingTF(inputCol="title_tokens", outputCol="title_tf", numFeatures=1 << 11, binary=True),
+            HashingTF(inputCol="desc_tokens", outputCol="desc_raw", numFeatures=1 << 13),
+        ]
+    ).transform(tokens)
+    path = new_work_dir(spark, "salary-features")
+    hashed.drop("cat_tokens", "title_tokens", "desc_tokens").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def salary_model_report(spark: SparkSession, root: str, seed: int = 11, holdout: float = 0.2, reg: float = 0.01) -> DataFrame:
     """Held-out mean absolute error of the model and of the per-level mean."""
-    df = _salary_inputs(spark, root).where(F.col(SALARY_TARGET).isNotNull())
-    df = df.withColumn("__test", _fold("listing_id", seed, 1000) < int(holdout * 1000)).cache()
+    return _salary_report(_salary_inputs(spark, root), seed, holdout, reg)
+
+
+def _salary_report(inputs: DataFrame, seed: int, holdout: float, reg: float) -> DataFrame:
+    df = inputs.where(F.col(SALARY_TARGET).isNotNull())
+    df = df.withColumn("__test", _fold("listing_id", seed, 1000) < int(holdout * 1000))
     train = df.where(~F.col("__test")).withColumn("log_target", F.log(SALARY_TARGET))
     test = df.where(F.col("__test"))
     model = _salary_pipeline(reg).fit(train)
@@ -218,9 +230,7 @@ def salary_model_report(spark: SparkSession, root: str, seed: int = 11, holdout:
         F.avg(F.abs(F.exp("prediction") - F.col(SALARY_TARGET))).alias("model_mae"),
         F.avg(F.abs(F.coalesce("level_mean", F.lit(overall)) - F.col(SALARY_TARGET))).alias("level_mean_mae"),
     )
-    out = report.withColumn("ratio", F.col("model_mae") / F.col("level_mean_mae"))
-    df.unpersist()
-    return out
+    return report.withColumn("ratio", F.col("model_mae") / F.col("level_mean_mae"))
 
 
 def salary_regression(spark: SparkSession, root: str, reg: float = 0.01, seed: int = 11) -> DataFrame:
@@ -234,7 +244,7 @@ def salary_regression(spark: SparkSession, root: str, reg: float = 0.01, seed: i
     df = _salary_inputs(spark, root)
     train = df.where(F.col(SALARY_TARGET).isNotNull()).withColumn("log_target", F.log(SALARY_TARGET))
     model = _salary_pipeline(reg).fit(train)
-    report = salary_model_report(spark, root, seed=seed, reg=reg).first()
+    report = _salary_report(df, seed, 0.2, reg).first()
     log.info("salary held-out MAE: model %s, per-level mean %s", report["model_mae"], report["level_mean_mae"])
     return model.transform(df).select("listing_id", F.exp("prediction").alias("predicted_salary"))
 

@@ -58,3 +58,8 @@ def test_description_topics_label_every_posting(spark, sf001):
     assert {r.topic for r in rows} <= set(range(4))
     assert all(0.0 <= r.topic_weight <= 1.0 and len(r.topic_words) == 5 for r in rows)
     assert df.where(F.col("topic").isNull()).count() == 0
+
+
+def test_salary_features_are_derived_once_for_all_fits(spark, sf001):
+    files = learning._salary_inputs(spark, sf001).inputFiles()
+    assert files and not any("raw_postings" in f for f in files)
