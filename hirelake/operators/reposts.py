@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import text
-from hirelake.operators.text_mining import band_keys, minhash_signature, shingle_set
+from hirelake.operators.text_mining import band_buckets, minhash_signature, shingle_set
 from hirelake.sources.workspace import shared_root
 
 BANDS, ROWS = 8, 4
@@ -45,17 +45,18 @@ def later_copies(docs: DataFrame, id_col: str, text_col: str, order: Sequence[st
     rows = (
         docs.select(place.alias("place"), text.tokens(text_col).alias("words"))
         .select("place", shingle_set(F.col("words")).alias("shingles"))
-        .where(F.col("shingles").isNotNull())
         .withColumn("print", F.struct(F.xxhash64("shingles"), F.hash("shingles"), F.size("shingles")))
         .checkpoint()
+        # Only now, as Spark would hash the words once more for an earlier filter.
+        .where(F.col("shingles").isNotNull())
     )
     # Equal sets are compared once; all but their earliest row are copies.
     sets = rows.groupBy("print").agg(F.min("place").alias("place"), F.first("shingles").alias("shingles"))
     sets = sets.select("place", "shingles").checkpoint()
     found = rows.join(sets.select("place"), "place", "left_anti").select("place")
 
-    buckets = band_keys(minhash_signature(F.col("shingles"), BANDS * ROWS), BANDS, ROWS)
-    members = sets.select("place", F.lit(True).alias("open"), F.inline(buckets)).checkpoint()
+    buckets = band_buckets(sets, ["place"], "shingles", BANDS, ROWS)
+    members = buckets.select("place", F.lit(True).alias("open"), "band", "bucket").checkpoint()
     turn = 0
     while True:
         compared = _compare_with_earliest(members, sets, turn).checkpoint()

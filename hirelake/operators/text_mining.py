@@ -153,9 +153,9 @@ def shingle_set(tokens: Column, width: int = 5) -> Column:
     n = F.size(tokens)
     windows = F.transform(
         F.sequence(F.lit(0), n - width),
-        lambda i: F.xxhash64(F.concat_ws(" ", F.slice(tokens, i + 1, width))),
+        lambda i: F.xxhash64(F.concat_ws(" ", *[F.get(tokens, i + k) for k in range(width)])),
     )
-    return F.when(n >= width, F.array_sort(F.array_distinct(windows)))
+    return F.when(n >= width, F.sort_array(F.array_distinct(windows)))
 
 
 def _seeded_hash(seed: int) -> Callable[[Column], Column]:
@@ -168,14 +168,23 @@ def minhash_signature(shingles: Column, n_hashes: int, first_seed: int = 0) -> C
     return F.array(*[F.array_min(F.transform(shingles, _seeded_hash(s))) for s in seeds])
 
 
-def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """One bucket key per LSH band of ``rows`` consecutive signature values."""
-    return F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.slice(signature, b * rows + 1, rows)).alias("bucket"))
-            for b in range(bands)
-        ]
-    )
+def band_buckets(sets: DataFrame, keys: Sequence[str], shingles: str, bands: int, rows: int) -> DataFrame:
+    """``keys``, ``band`` and ``bucket`` of every set: one LSH bucket per band of ``rows`` MinHash values.
+
+    ``keys`` must be unique and no set empty. The hashes are taken from exploded
+    elements and reduced within each task, so only signatures are shuffled.
+    """
+    elements = sets.select(*keys, F.explode(shingles).alias("__x"))
+    seeds = range(bands * rows)
+    signatures = elements.groupBy(*keys).agg(*[F.min(_seeded_hash(s)(F.col("__x"))).alias(f"__{s}") for s in seeds])
+    buckets = [
+        F.struct(
+            F.lit(b).alias("band"),
+            F.xxhash64(F.lit(b), F.array(*[f"__{s}" for s in seeds[b * rows : (b + 1) * rows]])).alias("bucket"),
+        )
+        for b in range(bands)
+    ]
+    return signatures.select(*keys, F.inline(F.array(*buckets)))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -210,13 +219,10 @@ def near_duplicates(
     # A ~96-bit fingerprint names each distinct set; its members share it.
     fingerprint = F.struct(F.xxhash64("sh").alias("h1"), F.hash("sh").alias("h2"), F.size("sh").alias("n"))
     sets = sets.withColumn("fp", fingerprint).checkpoint(eager=True)
-    reps = sets.groupBy("fp").agg(F.min("id").alias("set_id"), F.first("sh").alias("sh"))
-    reps = reps.withColumn(
-        "buckets", band_keys(minhash_signature(F.col("sh"), bands * rows), bands, rows)
-    ).checkpoint(eager=True)
+    reps = sets.groupBy("fp").agg(F.min("id").alias("set_id"), F.first("sh").alias("sh")).checkpoint(eager=True)
     member_of = sets.select("fp", "id").join(reps.select("fp", "set_id"), "fp").select("set_id", "id")
 
-    buckets = reps.select("set_id", F.inline("buckets"))
+    buckets = band_buckets(reps, ["fp", "set_id"], "sh", bands, rows).drop("fp").checkpoint(eager=True)
     left = buckets.select(F.col("set_id").alias("set_a"), "band", "bucket")
     right = buckets.select(F.col("set_id").alias("set_b"), "band", "bucket")
     candidates = (

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 from collections import Counter
 
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from hirelake.operators import history, text_mining
 from hirelake.plans import text_reports
@@ -180,3 +182,15 @@ def test_token_counts_have_no_python_step(spark):
     df = spark.createDataFrame(SMALL_TEXTS, "g string, t string")
     plan = text_mining.token_counts(df, "t", ["g"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_buckets_take_each_minhash_value_once(spark):
+    sets = spark.createDataFrame([(1, [5, 6, 7]), (2, [7, 6, 5]), (3, [5, 8])], "id int, items array<long>")
+    buckets = text_mining.band_buckets(sets, ["id"], "items", bands=2, rows=3)
+    plan = buckets._jdf.queryExecution().optimizedPlan().toString()
+    assert [len(re.findall(rf"min\(xxhash64\(__x#\d+L, {seed}, ", plan)) for seed in range(6)] == [1] * 6
+    assert plan.count("min(") == 6
+    signature = text_mining.minhash_signature(F.col("items"), 6)
+    rows = sets.select("id", signature.alias("s")).select("id", F.explode(F.array(F.lit(0), F.lit(1))).alias("band"), "s")
+    want = rows.select("id", "band", F.xxhash64("band", F.slice("s", F.col("band") * 3 + 1, 3)))
+    assert sorted(map(tuple, buckets.collect())) == sorted(map(tuple, want.collect()))
