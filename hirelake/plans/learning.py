@@ -16,17 +16,17 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import keys, text
-from hirelake.operators import enrich, history
+from hirelake.operators import enrich, history, text_mining
 from hirelake.plans.enriched_reports import STAGED_DESCRIPTION, enriched_postings
 from hirelake.sources.tables import load_table
-from hirelake.sources.workspace import new_work_dir
+from hirelake.sources.workspace import new_work_dir, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -249,6 +249,16 @@ def salary_regression(spark: SparkSession, root: str, reg: float = 0.01, seed: i
     return model.transform(df).select("listing_id", F.exp("prediction").alias("predicted_salary"))
 
 
+def _vocabulary(df: DataFrame, column: str, size: int) -> list[str]:
+    """The ``size`` most frequent words among those that at least two rows and at most half of them use.
+
+    Words are counted as rows of a table, so no task holds the words of its texts at once.
+    """
+    used = F.col("n_rows").between(2, df.count() / 2)
+    words = text_mining.token_counts(df, column).where(used)
+    return [r["token"] for r in words.orderBy(F.desc("n_occurrences"), "token").limit(size).collect()]
+
+
 def description_topics(spark: SparkSession, root: str, k: int = 8, vocab: int = 5000, seed: int = 3) -> DataFrame:
     """Topic of every de-duplicated staged posting, by LDA over description words.
 
@@ -256,13 +266,16 @@ def description_topics(spark: SparkSession, root: str, k: int = 8, vocab: int =
     dropped; the vocabulary keeps the ``vocab`` most frequent of the rest. Each posting gets its most probable topic, that
     topic's weight and the topic's five heaviest words.
     """
-    docs = enriched_postings(spark, root).select(
-        "listing_id", "source_date", "job_level", text.tokens(STAGED_DESCRIPTION).alias("words")
-    )
-    counts = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=2.0, maxDF=0.5).fit(docs)
-    vectors = counts.transform(docs)
+    shared_root(spark)
+    keys_and_text = ["listing_id", "source_date", "job_level", STAGED_DESCRIPTION]
+    postings = enriched_postings(spark, root).select(*keys_and_text).checkpoint()
+    vocabulary = _vocabulary(postings, STAGED_DESCRIPTION, vocab)
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="tf")
+    docs = postings.withColumn("words", text.tokens(STAGED_DESCRIPTION))
+    # The fit reads the vectors once per iteration.
+    vectors = counts.transform(docs).select("listing_id", "source_date", "job_level", "tf").checkpoint()
     lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="tf", optimizer="online").fit(vectors)
-    words = F.array(*[F.lit(w) for w in counts.vocabulary]) if counts.vocabulary else F.array().cast("array<string>")
+    words = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
     topics = lda.describeTopics(5).select(
         F.col("topic").cast("int").alias("topic"),
         F.transform("termIndices", lambda i: F.element_at(words, i + 1)).alias("topic_words"),

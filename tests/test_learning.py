@@ -63,3 +63,12 @@ def test_description_topics_label_every_posting(spark, sf001):
 def test_salary_features_are_derived_once_for_all_fits(spark, sf001):
     files = learning._salary_inputs(spark, sf001).inputFiles()
     assert files and not any("raw_postings" in f for f in files)
+
+
+def test_vocabulary_is_counted_without_holding_texts(spark):
+    texts = ["all red red red blue", "all blue green rare", "all green blue red", "all", None, "all green other"]
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    assert learning._vocabulary(df, "body", 9) == ["red", "blue", "green"]
+    assert learning._vocabulary(df, "body", 1) == ["red"]
+    assert learning._vocabulary(df.limit(1), "body", 9) == []
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
