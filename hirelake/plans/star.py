publish_star_schema: find the current postings once for both tables

Symptom: publishing the linked tables shuffled eight times the size of its input.
Evidence: the search for every listing's current row, which shuffles the descriptions twice, ran once for the postings table and again for the table of skills (342 MB of shuffle over 0.04 GB of input, 584,502 rows read).
Fix: skills, level and salary are derived in one pass over the current rows; the result is kept without descriptions, and both tables are written from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1607 -> 798 s, shuffle 3.45 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 83 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 8007 -> 3084 s, shuffle 20.94 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.08 GB, longest task 71 -> 29 s, peak JVM execution memory of a task 339 -> 164 MB; with hot keys, at 1 GB of input CPU 1563 -> 755 s, shuffle 3.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 78 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB.

@@ -10,7 +10,7 @@ from hirelake.operators import enrich, history, skills
 from hirelake.plans import raw_reports
 from hirelake.sources import catalog
 from hirelake.sources.tables import load_table
-from hirelake.sources.workspace import new_work_dir, unique_name
+from hirelake.sources.workspace import new_work_dir, shared_root, unique_name
 
 
 def check_key(facts: DataFrame, key: str, dimension: DataFrame) -> None:
@@ -27,8 +27,10 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four tables by name, from the current row of every listing."""
     current = history.current_postings(load_table(spark, root, "raw_postings"), load_table(spark, root, "landing_files"))
     vocabulary = skills.load_vocabulary(load_table(spark, root, "skill_terms"))
-    mentioned = current.select("listing_id", F.explode(vocabulary.mentioned_skills("job_description")).alias("skill"))
-    levelled = enrich.add_job_level(enrich.add_experience(enrich.rewrite_number_words(enrich.add_salary(current))))
+    with_skills = current.withColumn("skills", vocabulary.mentioned_skills("job_description"))
+    levelled = enrich.add_job_level(enrich.add_experience(enrich.rewrite_number_words(enrich.add_salary(with_skills))))
+    # Two tables come from these rows. They are kept without the descriptions, so that current postings are found once.
+    shared_root(spark)
     postings = levelled.select(
         "listing_id",
         "job_title",
@@ -37,12 +39,13 @@ def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         F.to_date("first_scraped_at").alias("posted_on"),
         "job_level",
         "avg_salary",
-    )
+        "skills",
+    ).checkpoint()
     return {
         "companies": raw_reports.company_profile_latest(spark, root),
         "locations": raw_reports.location_city_state(spark, root),
-        "posting_skills": mentioned,
-        "postings": postings,
+        "posting_skills": postings.select("listing_id", F.explode("skills").alias("skill")),
+        "postings": postings.drop("skills"),
     }
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from hirelake.operators import history
 from hirelake.plans import raw_reports, star
+from hirelake.schema import POSTING_FIELDS
 from hirelake.sources.tables import load_table
 
 
@@ -35,6 +38,33 @@ def test_joined_tables_give_every_listing_once(spark, data_root, folder):
         assert row["skills"] == sorted(row["skills"]) and set(row["skills"]) - worded <= plain <= set(row["skills"])
 
 
+def test_both_posting_tables_come_from_one_search_for_current_rows(spark, tmp_path):
+    # Postings made up for the test: a repeated row, an older one and a listing without any text.
+    fields = ", ".join(f"{c} string" for c in POSTING_FIELDS)
+    named = [
+        (1, dt.datetime(2024, 5, 2), {"job_title": "Analyst", "job_description": "SQL, two years", "location": "Bonn"}),
+        (1, dt.datetime(2024, 5, 2), {"job_title": "Analyst", "job_description": "SQL, two years", "location": "Bonn"}),
+        (1, dt.datetime(2024, 5, 1), {"job_title": "Analyst", "job_description": "python"}),
+        (2, None, {}),
+    ]
+    rows = [(i, "a.csv", t, *[values.get(c) for c in POSTING_FIELDS]) for i, t, values in named]
+    tables = {
+        "raw_postings": (rows, f"listing_id long, source_file string, scraped_at timestamp_ntz, {fields}"),
+        "landing_files": ([("a.csv", dt.datetime(2024, 5, 3))], "file_path string, landed_at timestamp_ntz"),
+        "skill_terms": (
+            [("sql", "sql", "word", False), ("python", "python", "substring", False)],
+            "skill string, phrase string, match_kind string, case_sensitive boolean",
+        ),
+    }
+    for name, (content, schema) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = star.star_tables(spark, str(tmp_path))
+    assert [found[name].inputFiles() for name in ("postings", "posting_skills")] == [[], []]
+    assert [tuple(r) for r in found["posting_skills"].collect()] == [(1, "sql")]
+    got = {r["listing_id"]: (r["posted_on"], r["job_level"], r["location"]) for r in found["postings"].collect()}
+    assert got == {1: (dt.date(2024, 5, 1), "Regular", "Bonn"), 2: (None, "Senior", None)}
+
+
 def test_keys_must_lead_to_one_row(spark):
     facts = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
     star.check_key(facts, "k", spark.createDataFrame([("a",), ("b",), ("b",)], "k string"))
