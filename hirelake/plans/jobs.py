clean_enrich_postings: read headers once and derive the rows once

Symptom: one run read the landed files' headers four times and their rows three times, and derived the experience fields twice.
Evidence: over 0.04 GB of input, 183,022 rows were read and 339 MB shuffled; 254 MB of that moved the texts three times to join them with a header table whose size Spark did not know.
Fix: the header table is written out once, so Spark broadcasts it while it is below the broadcast limit. The derived rows are kept in the checkpoint folder and serve both the result and the count of rows lacking experience.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1633 -> 1163 s, shuffle 3.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.36 GB, longest task 93 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9275 -> 5255 s, shuffle 20.70 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 28.90 -> 20.11 GB, longest task 59 -> 16 s, peak JVM execution memory of a task 169 -> 135 MB; with hot keys, at 1 GB of input CPU 1910 -> 1146 s, shuffle 3.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.36 GB, longest task 99 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -28,7 +28,7 @@ from hirelake.schema import (
 )
 from hirelake.sources import catalog, csv
 from hirelake.sources.tables import load_table, spread
-from hirelake.sources.workspace import new_work_dir, unique_name
+from hirelake.sources.workspace import new_work_dir, shared_root, unique_name
 
 # Staging mapping: (column as read, staged name, staged type).
 STAGE_MAPPING = (
@@ -135,7 +135,9 @@ def clean_and_enrich(spark: SparkSession, landing_dir: str) -> tuple[DataFrame,
     """Local variant: inferred types, local names, cleaned placeholders, enrichment.
 
     Returns the enriched rows and the one-row count of rows lacking experience.
+    The rows are derived once and kept in the checkpoint folder for both.
     """
+    shared_root(spark)
     raw = read_inferred(spark, landing_dir)
     df = conform.rename_columns(raw, LOCAL_RENAMES)
     renamed_null = [LOCAL_RENAMES.get(c, c) for c in ["founded", "easy_apply"]]
@@ -151,7 +153,7 @@ def clean_and_enrich(spark: SparkSession, landing_dir: str) -> tuple[DataFrame,
         + [LOCAL_RENAMES.get(c, c) for c in POSTING_FIELDS]
         + ENRICHED_COLUMNS[16:]
     )
-    rows = df.select(*columns)
+    rows = df.select(*columns).checkpoint()
     return rows, count_missing(rows)
 
 

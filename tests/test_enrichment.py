@@ -77,6 +77,8 @@ def test_local_variant_cleans_placeholders_and_counts_missing_experience(spark,
     (tmp_path / "a.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
 
     rows, missing = jobs.clean_and_enrich(spark, str(tmp_path))
+    # Neither result reads the landed files again.
+    assert rows.inputFiles() == missing.inputFiles() == []
     first, second = sorted(rows.collect(), key=lambda r: r["listing_id"])
     assert missing.first()[0] == 1
     assert (first["Founded"], first["company_industry"], first["easy_apply"], first["job_location"]) == (1990, "Tea", "True", "Austin, TX")

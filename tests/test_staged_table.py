@@ -116,6 +116,19 @@ def test_odd_headers_read_alike_in_batches_and_streams(spark, tmp_path, odd_head
         assert {tuple(r) for r in rows} == expected and len(rows) == 4
 
 
+def test_landed_texts_are_not_shuffled_to_find_their_headers(spark, tmp_path):
+    # Postings made up for the test: a repeated row, one without values and a file without rows.
+    write(tmp_path / "landing", "a.csv", "listing id,job title", "1,Analyst", "1,Analyst", ",")
+    write(tmp_path / "landing", "b.csv", "index,job title,listing id", "1,,2")
+    write(tmp_path / "landing", "c.csv", "listing id,job title")
+    rows = csv.read_landed_csv(spark, str(tmp_path / "landing")).select("source_file", "listing_id", "job_title")
+    assert sorted(map(str, map(tuple, rows.collect()))) == sorted(
+        map(str, [("a.csv", "1", "Analyst"), ("a.csv", "1", "Analyst"), ("a.csv", None, None), ("b.csv", "2", None)])
+    )
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "MapInPandas" not in plan
+
+
 def test_distinct_rows_tell_null_from_empty(spark):
     rows = [("a", None), ("a", None), ("a", ""), (None, "a"), ("a", "-"), ("", "a"), ("1:a", None), ("", "a")]
     df = spark.createDataFrame(rows, "x string, y string")
