daily_refresh: rewrite number words without cutting up the whole text

Symptom: enriching the staged table takes most of the daily refresh's processor time.
Evidence: rewriting the number words in descriptions took about two thirds of an enrichment's time; every text was cut at each word edge and each piece looked up, only to change a few words.
Fix: the text is cut at the listed number words only, and their digits are put between the pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2076 -> 1692 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 59 -> 37 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10716 -> 7280 s, shuffle 5.16 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 28.26 -> 28.26 GB, longest task 85 -> 50 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 2251 -> 1565 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 63 -> 37 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,9 +22,6 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 NOT_AFTER_WORD = rf"(?<!{WORD_CHAR})"
 NOT_BEFORE_WORD = rf"(?!{WORD_CHAR})"
 
-# Zero-width split points between a run of word characters and anything else.
-WORD_EDGE = rf"(?<={WORD_CHAR})(?!{WORD_CHAR})|(?<!{WORD_CHAR})(?={WORD_CHAR})"
-
 # White space as a text trimmer sees it: ASCII space and controls plus Unicode separators.
 WHITE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
 
@@ -63,14 +60,19 @@ def _literal_map(mapping: Mapping[str, str]) -> Column:
 def replace_words(c: Column | str, words: Mapping[str, str] = NUMBER_WORDS) -> Column:
     """Replace every whole word that is a key of ``words`` by its value.
 
-    The text is split at word edges, each piece is looked up, and the pieces are
-    joined again, so everything that is not a listed word is kept byte for byte.
-    Matching is case-sensitive. Null stays null.
+    The text is cut at the listed words only; their values are put between the
+    pieces, so everything else is kept byte for byte. Matching is
+    case-sensitive. Null stays null.
     """
     lookup = _literal_map(words)
-    pieces = F.split(_as_col(c), WORD_EDGE, -1)
+    # The first letter is tested first: it rules out most places in a text.
+    initials = "".join(sorted({re.escape(w[0]) for w in words}))
+    listed = f"(?=[{initials}]){word_pattern(words)}"
+    pieces = F.split(_as_col(c), listed, -1)
+    found = F.regexp_extract_all(_as_col(c), F.lit(listed), F.lit(0))
+    # There is one piece more than words.
     return F.array_join(
-        F.transform(pieces, lambda w: F.coalesce(F.try_element_at(lookup, w), w)), ""
+        F.zip_with(pieces, found, lambda p, w: F.concat(p, F.coalesce(F.try_element_at(lookup, w), F.lit("")))), ""
     )
 
 

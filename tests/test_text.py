@@ -33,6 +33,14 @@ def test_number_words(spark, value, expected):
     assert _one(spark, value, text.number_words) == expected
 
 
+def test_number_words_are_found_between_any_other_characters(spark):
+    kept = ["", "someone", "phone", "one_", "éone", "oneß", "One", "sixteenth", "\n", "\U0001d400 x"]
+    rewritten = {"one": "1", "one two": "1 2", "\none,sixteen six\t": "\n1,16 6\t", "x-one": "x-1", "someone one": "someone 1", "ten\u00a0ten": "10\u00a010"}
+    want = {t: t for t in kept} | rewritten
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", text.number_words("t")).collect()
+    assert {r[0]: r[1] for r in rows} == want
+
+
 def test_number_words_idempotent(spark):
     once = _one(spark, "one two twenty-one", text.number_words)
     assert _one(spark, once, text.number_words) == once == "1 2 20-1"
