publish_star_schema: shuffle the texts once to find current postings

Symptom: publishing the linked tables still shuffled four times the size of its input.
Evidence: the search for every listing's current row shuffled the descriptions twice, once to find equal records and once to pick the latest (166 of 176 MB over 0.04 GB of input).
Fix: equal records are found by a digest of the row, and the latest is picked among these short rows. Only then are the texts joined, by their place in the files, which spreads them evenly however many rows a listing has.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1607 -> 798 s, shuffle 3.45 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 83 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 8007 -> 3084 s, shuffle 20.94 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.08 GB, longest task 71 -> 29 s, peak JVM execution memory of a task 339 -> 164 MB; with hot keys, at 1 GB of input CPU 1563 -> 755 s, shuffle 3.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 78 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB.

@@ -90,13 +90,13 @@ def replace_sentinel(
 ROW_DIGEST = "__row_digest"
 
 
-def with_row_digest(df: DataFrame) -> DataFrame:
-    """Add the SHA-256 digest of the whole row, equal only for rows equal in every column.
+def with_row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the SHA-256 digest of the whole row, equal only for rows equal in every column (or in ``columns``).
 
     Each value is written with its length before it, and null as a dash, so
     null differs from the empty string and no two rows read alike.
     """
-    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    values = [F.col(f"`{c}`").cast("string") for c in columns or df.columns]
     row = F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values])
     return df.withColumn(ROW_DIGEST, F.unhex(F.sha2(row, 256)))
 

@@ -9,10 +9,13 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.keys import hours_between, order_free_sum
+from hirelake.operators import conform
 from hirelake.schema import POSTING_FIELDS
 
 RECORD_COLUMNS = ["listing_id", "scraped_at"] + POSTING_FIELDS
@@ -66,16 +69,38 @@ def current_postings(raw: DataFrame, landing: DataFrame, landed_before: str | No
     rows = with_file_order(raw, landing)
     if landed_before is not None:
         rows = rows.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
-    return _latest_scrapes(rows)
+    return _latest_scrapes(rows, raw)
 
 
-def _latest_scrapes(df: DataFrame) -> DataFrame:
-    """The winning row of each listing among rows of :func:`with_file_order`."""
-    return winning_records(distinct_records(df))
+def _latest_scrapes(df: DataFrame, raw: DataFrame) -> DataFrame:
+    """The winning row of each listing among rows of :func:`with_file_order`, which come from ``raw``.
+
+    Winners are found by digests of the records and then joined with their row
+    in ``raw``, so texts are shuffled once, by places that no two rows share.
+    """
+    records = distinct_records(
+        conform.with_row_digest(df, RECORD_COLUMNS), ["listing_id", "scraped_at", conform.ROW_DIGEST]
+    )
+    winners = winning_records(records, ["source_file", "__key"])
+    placed = winners.select(
+        "listing_id", "source_file", "first_scraped_at", F.col("__key.part").alias("__part"), F.col("__key.row").alias("__row")
+    )
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("__part"),
+        F.col("_metadata.row_index").alias("__row"),
+        *POSTING_FIELDS,
+        "scraped_at",
+    )
+    return rows.join(placed, ["__part", "__row"]).select(
+        "listing_id", *POSTING_FIELDS, "scraped_at", "source_file", "first_scraped_at"
+    )
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per distinct record: the file that first brought it, and ``__key``, its latest place in load order."""
+def distinct_records(df: DataFrame, identity: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """One row per distinct record: the file that first brought it, and ``__key``, its latest place in load order.
+
+    Records are the same when they agree in the columns ``identity``.
+    """
     win_key = F.struct(
         F.col("scraped_at").isNotNull().alias("has_ts"),
         F.col("scraped_at").alias("ts"),
@@ -84,22 +109,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
         F.col("__part").alias("part"),
         F.col("__row").alias("row"),
     )
-    return df.groupBy(*RECORD_COLUMNS).agg(
+    return df.groupBy(*identity).agg(
         F.max(win_key).alias("__key"),
         F.min_by("source_file", _file_rank()).alias("source_file"),
     )
 
 
-def winning_records(records: DataFrame) -> DataFrame:
-    """The record of each listing with the greatest ``__key``, and the listing's first scrape time."""
-    payload = F.struct(*[F.col(c) for c in POSTING_FIELDS + ["scraped_at", "source_file"]])
+def winning_records(
+    records: DataFrame, columns: Sequence[str] = (*POSTING_FIELDS, "scraped_at", "source_file")
+) -> DataFrame:
+    """``columns`` of each listing's record with the greatest ``__key``, and the listing's first scrape time."""
+    payload = F.struct(*[F.col(c) for c in columns])
     best = records.groupBy("listing_id").agg(
         F.max_by(payload, F.col("__key")).alias("__w"),
         F.min("scraped_at").alias("first_scraped_at"),
     )
     return best.select(
         "listing_id",
-        *[F.col(f"__w.{c}").alias(c) for c in POSTING_FIELDS + ["scraped_at", "source_file"]],
+        *[F.col(f"__w.{c}").alias(c) for c in columns],
         "first_scraped_at",
     )
 
@@ -113,7 +140,7 @@ def merge_current(current: DataFrame, batch: DataFrame, raw: DataFrame, landing:
     other listings keep their rows.
     """
     touched = batch.select("listing_id").distinct()
-    renewed = _latest_scrapes(with_file_order(raw, landing).join(touched, "listing_id", "left_semi"))
+    renewed = _latest_scrapes(with_file_order(raw, landing).join(touched, "listing_id", "left_semi"), raw)
     return current.join(touched, "listing_id", "left_anti").unionByName(renewed)
 
 

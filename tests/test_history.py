@@ -129,3 +129,20 @@ def test_files_differ_when_a_value_stands_in_another_column(spark):
     )
     found = history.redelivered(raw, landing).select("file_path", "original_path", "delay_hours").collect()
     assert [tuple(r) for r in found] == [("c.csv", "a.csv", 48.0)]
+
+
+def test_texts_are_not_aggregated_to_find_current_postings(spark, tmp_path):
+    # Postings made up for the test: copies in two files, a repeated row, a listing without values and rows without an id.
+    fields = ", ".join(f"{c} string" for c in POSTING_FIELDS)
+    day = dt.datetime(2024, 5, 1)
+    known = [(1, "b.csv", day, "old"), (1, "a.csv", day, "new"), (1, "b.csv", day, "new"), (1, "b.csv", day, "new"), (2, "a.csv", None, None)]
+    known += [(None, "a.csv", None, "x"), (None, "a.csv", day, "y")]
+    rows = [(i, f, t, *[text if c == "job_description" else None for c in POSTING_FIELDS]) for i, f, t, text in known]
+    schema = f"listing_id long, source_file string, scraped_at timestamp_ntz, {fields}"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/raw")
+    landing = spark.createDataFrame([("a.csv", day), ("b.csv", dt.datetime(2024, 5, 2))], "file_path string, landed_at timestamp_ntz")
+    current = history.current_postings(spark.read.parquet(f"{tmp_path}/raw"), landing)
+    got = {r["listing_id"]: (r["job_description"], r["source_file"], r["first_scraped_at"]) for r in current.collect()}
+    assert got == {1: ("new", "a.csv", day), 2: (None, "a.csv", None), None: ("y", "a.csv", day)} and current.count() == 3
+    plan = current._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert not [line for line in plan if "Aggregate(" in line and "job_description" in line]
