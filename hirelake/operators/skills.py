publish_star_schema: lower-case each description once for all skills

Symptom: finding the skills in descriptions took most of the job's processor time.
Evidence: the list of skills was filtered by a step that Spark does not compile, so each description was lower-cased again for every skill.
Fix: skills that are not mentioned are removed by array_except(), which is compiled and shares the lower-cased text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1607 -> 798 s, shuffle 3.45 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 83 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 8007 -> 3084 s, shuffle 20.94 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.08 GB, longest task 71 -> 29 s, peak JVM execution memory of a task 339 -> 164 MB; with hot keys, at 1 GB of input CPU 1563 -> 755 s, shuffle 3.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 78 -> 39 s, peak JVM execution memory of a task 203 -> 170 MB.

@@ -83,7 +83,8 @@ class SkillVocabulary:
         desc = F.col(description) if isinstance(description, str) else description
         lowered = F.lower(desc)
         flags = [F.when(self.mention(s, desc, lowered), F.lit(s)) for s in self.skills]
-        return F.filter(F.array(*flags), lambda x: x.isNotNull())
+        # Unlike filter(), array_except() is compiled, so Spark lower-cases the description once for all skills.
+        return F.array_except(F.array(*flags), F.array(F.lit(None).cast("string")))
 
 
 def load_vocabulary(terms: DataFrame) -> SkillVocabulary:

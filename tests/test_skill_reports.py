@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 import regex
 
+from hirelake.operators import skills
 from hirelake.plans import enriched_reports
 
 WORD = r"[\p{L}\p{N}_]"
@@ -119,3 +120,12 @@ def test_experience_and_salary_by_skill(spark, root):
             assert row.avg_without == pytest.approx(sum(without) / len(without))
         else:
             assert pd.isna(row.avg_without)
+
+
+def test_mentioned_skills_are_found_by_compiled_steps(spark):
+    terms = [("sql", "sql", "word", False), ("go", "Go", "word", True), ("python", "python", "substring", False)]
+    vocabulary = skills.load_vocabulary(spark.createDataFrame(terms, "skill string, phrase string, match_kind string, case_sensitive boolean"))
+    want = {"SQL and Python, sql": ["python", "sql"], "Go": ["go"], "go": [], "": [], None: []}
+    found = spark.createDataFrame([(t,) for t in want], "t string").select("t", vocabulary.mentioned_skills("t"))
+    assert {r[0]: r[1] for r in found.collect()} == want
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
